@@ -9,6 +9,8 @@ the session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ from beatline.operators import feeds as FD
 from beatline.operators import reconcile as R
 from beatline.plans.analysis import report_as_one_frame, report_tables
 from beatline.plans.extract import build_structured, extract_to_csv
+from beatline.plans.incremental import IncrementalExtract
 from beatline.session import work_dir
+from beatline.sources import database as DB
 from beatline.sources import store as S
 from beatline.sources.csv_files import read_structured_csv, write_structured_csv
-from beatline.sources.tables import read_feed_tables, read_stored_crimes, read_structured_rows, read_table
+from beatline.sources.tables import FeedTables, read_feed_tables, read_stored_crimes, read_structured_rows, read_table
 
 
 # --- upload tree: files, scans and projections -------------------------------------------
@@ -351,3 +355,58 @@ def query_store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.insights(S.stored_as_structured(read_stored_crimes(spark, data_dir)))
+
+
+def resume_interrupted_load(spark: SparkSession, data_dir: str, slices: int = 4, stop_after: int = 1) -> DataFrame:
+    """A store load that stops after ``stop_after`` of its ``slices`` committed slices, then is run again.
+
+    The rerun compares the batch with the store as the stopped run left it and
+    writes only the ids still missing; a third run inserts nothing. The store
+    afterwards equals one uninterrupted load.
+    """
+    path = _seeded_store(spark, data_dir, "resume_interrupted_load")
+    batch = _ds(spark, data_dir)
+    S.load_store(spark, batch, path, slices=slices, max_slices=stop_after)
+    S.load_store(spark, batch, path, slices=slices)
+    return S.load_store(spark, batch, path, slices=slices).store
+
+
+def load_crimes_to_database(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "crimes") -> DataFrame:
+    """Load the saved dataset into a database table keyed on crime_id, after the store's earlier rows.
+
+    ``url`` is a JDBC URL; by default an in-memory Derby database inside this
+    Spark application, which only this process can see (for local runs). The
+    table is seeded with ``stored_crimes`` (stored rows win), then the dataset
+    is loaded; the table's rows are returned.
+    """
+    db = DB.Database(url or f"jdbc:derby:memory:beatline_{uuid.uuid4().hex};create=true", table)
+    DB.ensure_table(spark, db)
+    DB.insert_store_rows(spark, db, read_stored_crimes(spark, data_dir))
+    return DB.load_crimes_to_database(spark, _ds(spark, data_dir), db)
+
+
+def _upload_midpoint(files: DataFrame):
+    bounds = files.agg(F.min("modified_at").alias("lo"), F.max("modified_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        return None
+    return bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+
+
+def incremental_extract_new_uploads(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Two refreshes of a saved dataset: files uploaded before ``cutoff``, then the files after it.
+
+    ``cutoff`` (a datetime) defaults to the midpoint of the earliest and latest
+    upload times. The second refresh reads only the later files' rows and
+    recomputes only the folder buckets they touch; its result equals a full
+    extract over all files. A third refresh finds no new files and changes
+    nothing.
+    """
+    tables = read_feed_tables(spark, data_dir)
+    cutoff = _upload_midpoint(tables.files) if cutoff is None else cutoff
+    extract = IncrementalExtract(spark, work_dir(spark, "incremental_extract"))
+    if cutoff is not None:
+        early = FeedTables(tables.files.where(F.col("modified_at") < F.lit(cutoff)), tables.street, tables.outcomes)
+        extract.refresh(early)
+    extract.refresh(tables)
+    extract.refresh(tables)
+    return extract.dataset()

@@ -45,38 +45,55 @@ def count_by_district_type(ds: DataFrame) -> DataFrame:
 
 def top_district(ds: DataFrame) -> DataFrame:
     """The district with the most rows (ties to the smallest name), with its display label; no row on empty input."""
-    counts = count_by_district(ds)
-    top = counts.orderBy(F.col(N).desc(), F.col("districtName").asc()).limit(1)
+    return top_district_from_counts(district_type_counts(ds))
+
+
+def top_district_from_counts(counts: DataFrame) -> DataFrame:
+    """``top_district`` over a (districtName, crimeType, number_of_crimes) table."""
+    per_district = counts.where(F.col("districtName").isNotNull()).groupBy("districtName").agg(
+        F.sum(N).cast("bigint").alias(N)
+    )
+    top = per_district.orderBy(F.col(N).desc(), F.col("districtName").asc()).limit(1)
     return top.select("districtName", title_case("districtName").alias("label"), N)
 
 
-def _top_district_key(ds: DataFrame) -> DataFrame:
+def _top_district_key(counts: DataFrame) -> DataFrame:
     # At most one row (limit 1), so broadcasting it is always safe.
-    return F.broadcast(top_district(ds).select("districtName"))
+    return F.broadcast(top_district_from_counts(counts).select("districtName"))
 
 
 def rows_of_top_district(ds: DataFrame) -> DataFrame:
     """All rows of the busiest district, repeats kept: a broadcast semi-join against a one-row key."""
-    return ds.join(_top_district_key(ds), "districtName", "left_semi").select(*ds.columns)
+    return ds.join(_top_district_key(district_type_counts(ds)), "districtName", "left_semi").select(*ds.columns)
+
+
+def _typed(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("districtName").isNotNull() & F.col("crimeType").isNotNull())
 
 
 def count_types_in_top_district(ds: DataFrame) -> DataFrame:
     """Rows per crime type inside the busiest district."""
-    counts = count_by_district_type(ds).join(_top_district_key(ds), "districtName", "left_semi")
-    return counts.select("crimeType", N)
+    counts = district_type_counts(ds)
+    return _typed(counts).join(_top_district_key(counts), "districtName", "left_semi").select("crimeType", N)
 
 
-def _extreme_rows(counts: DataFrame, label: str, extra: list[Column] | None = None) -> DataFrame:
-    """Rows 'most' and 'least' of a (label, count) table, ties to the smallest label; none on empty input."""
+def _extreme_rows(counts: DataFrame, label: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rows 'most' and 'least' of a (label, count) table, ties to the smallest label; none on empty input.
+
+    ``carry`` names columns that hold one value over the whole table (such as
+    the district of a one-district table); they are kept on both rows.
+    """
     picked = counts.agg(
         F.min(F.struct((-F.col(N)).alias("k"), F.col(label).alias("label"))).alias("most"),
         F.min(F.struct(F.col(N).alias("k"), F.col(label).alias("label"))).alias("least"),
+        *[F.max(c).alias(c) for c in carry],
     )
+    kept = [F.col(c).alias(c) for c in carry]
     rows = picked.select(
         F.explode(
             F.array(
-                F.struct(F.lit("most").alias("extreme"), F.col("most.label").alias(label), (-F.col("most.k")).alias(N)),
-                F.struct(F.lit("least").alias("extreme"), F.col("least.label").alias(label), F.col("least.k").alias(N)),
+                F.struct(F.lit("most").alias("extreme"), *kept, F.col("most.label").alias(label), (-F.col("most.k")).alias(N)),
+                F.struct(F.lit("least").alias("extreme"), *kept, F.col("least.label").alias(label), F.col("least.k").alias(N)),
             )
         ).alias("r")
     ).select("r.*")
@@ -85,14 +102,24 @@ def _extreme_rows(counts: DataFrame, label: str, extra: list[Column] | None = No
 
 def type_extremes(ds: DataFrame) -> DataFrame:
     """The most and the least common crime type overall."""
-    return _extreme_rows(count_by_type(ds), "crimeType").select("extreme", "crimeType", F.col(N).cast("bigint").alias(N))
+    return type_extremes_from_counts(district_type_counts(ds))
+
+
+def type_extremes_from_counts(counts: DataFrame) -> DataFrame:
+    """``type_extremes`` over a (districtName, crimeType, number_of_crimes) table."""
+    per_type = counts.where(F.col("crimeType").isNotNull()).groupBy("crimeType").agg(F.sum(N).cast("bigint").alias(N))
+    return _extreme_rows(per_type, "crimeType").select("extreme", "crimeType", F.col(N).cast("bigint").alias(N))
 
 
 def top_district_type_extremes(ds: DataFrame) -> DataFrame:
     """The most and the least common crime type inside the busiest district."""
-    top = _top_district_key(ds)
-    counts = count_by_district_type(ds).join(top, "districtName", "left_semi").select("crimeType", N)
-    return _extreme_rows(counts, "crimeType").crossJoin(top).select(
+    return top_district_type_extremes_from_counts(district_type_counts(ds))
+
+
+def top_district_type_extremes_from_counts(counts: DataFrame) -> DataFrame:
+    """``top_district_type_extremes`` over a (districtName, crimeType, number_of_crimes) table."""
+    in_top = _typed(counts).join(_top_district_key(counts), "districtName", "left_semi")
+    return _extreme_rows(in_top.select("districtName", "crimeType", N), "crimeType", carry=("districtName",)).select(
         "extreme", "districtName", "crimeType", F.col(N).cast("bigint").alias(N)
     )
 
@@ -195,13 +222,22 @@ def insights(ds: DataFrame) -> DataFrame:
     'top_district_least_common_type', 'most_common_type', 'least_common_type'.
     A finding with no typed rows is absent.
     """
-    top = top_district(ds).select(F.lit("top_district").alias("finding"), "label", N)
-    in_top = top_district_type_extremes(ds).select(
+    return insights_from_counts(district_type_counts(ds))
+
+
+def insights_from_counts(counts: DataFrame) -> DataFrame:
+    """The five findings from a (districtName, crimeType, number_of_crimes) table, null keys included.
+
+    Every finding derives from the same counts, so the data is aggregated once
+    and the rest works on one row per observed district and type.
+    """
+    top = top_district_from_counts(counts).select(F.lit("top_district").alias("finding"), "label", N)
+    in_top = top_district_type_extremes_from_counts(counts).select(
         F.concat(F.lit("top_district_"), F.col("extreme"), F.lit("_common_type")).alias("finding"),
         F.col("crimeType").alias("label"),
         N,
     )
-    overall = type_extremes(ds).select(
+    overall = type_extremes_from_counts(counts).select(
         F.concat(F.col("extreme"), F.lit("_common_type")).alias("finding"), F.col("crimeType").alias("label"), N
     )
     return top.unionByName(in_top).unionByName(overall)

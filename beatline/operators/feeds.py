@@ -114,7 +114,10 @@ def feed_files_with_groups(tables: FeedTables) -> DataFrame:
     )
 
 
-def _scan(records: DataFrame, files: DataFrame, feed: str, columns: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
+def scan_feed_rows(
+    records: DataFrame, files: DataFrame, feed: str, columns: tuple[str, ...], extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Rows of ``records`` whose file is a ``feed`` file of the classified listing ``files``, with file columns."""
     listing = files.where(F.col("feed") == feed).select("file_id", "folder", "file_name", "districtName", *extra)
     return records.join(listing, "file_id", "inner").select(
         "file_id", "folder", "file_name", "districtName", *columns, *extra
@@ -123,12 +126,12 @@ def _scan(records: DataFrame, files: DataFrame, feed: str, columns: tuple[str, .
 
 def scan_street_feed(tables: FeedTables) -> DataFrame:
     """Every street file row with its file's folder, name and district; other files' rows left out."""
-    return _scan(tables.street, classify_files(tables.files), "street", STREET_RECORD_COLUMNS)
+    return scan_feed_rows(tables.street, classify_files(tables.files), "street", STREET_RECORD_COLUMNS)
 
 
 def scan_outcomes_feed(tables: FeedTables) -> DataFrame:
     """Every outcomes file row with its file's folder, name and district; other files' rows left out."""
-    return _scan(tables.outcomes, classify_files(tables.files), "outcomes", OUTCOME_RECORD_COLUMNS)
+    return scan_feed_rows(tables.outcomes, classify_files(tables.files), "outcomes", OUTCOME_RECORD_COLUMNS)
 
 
 def project_street(scan: DataFrame) -> DataFrame:
@@ -168,8 +171,8 @@ def projected_feeds(tables: FeedTables, with_pairing: bool = True) -> tuple[Data
     """
     files = feed_files_with_groups(tables) if with_pairing else classify_files(tables.files)
     extra = ("paired",) if with_pairing else ()
-    street = project_street(_scan(tables.street, files, "street", STREET_RECORD_COLUMNS, extra))
-    outcomes = project_outcomes(_scan(tables.outcomes, files, "outcomes", OUTCOME_RECORD_COLUMNS, extra))
+    street = project_street(scan_feed_rows(tables.street, files, "street", STREET_RECORD_COLUMNS, extra))
+    outcomes = project_outcomes(scan_feed_rows(tables.outcomes, files, "outcomes", OUTCOME_RECORD_COLUMNS, extra))
     return street, outcomes
 
 

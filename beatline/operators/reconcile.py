@@ -116,9 +116,20 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return select_canonical(df).distinct()
 
 
-def reconcile(street: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The structured dataset from projected feeds that carry the ``paired`` flag."""
+def reconciled_rows(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each folder's reconciled rows before the dataset-wide distinct: sourceDir plus the six columns.
+
+    Inputs carry the ``paired`` flag. Rows of one folder depend only on that
+    folder's feed rows, which lets a refresh recompute just the folders that
+    received new files.
+    """
     with_id = F.col("crimeID").isNotNull()
+    columns = ("sourceDir",) + STRUCTURED_COLUMNS
     joined = resolve_joined_outcome(join_feeds(street.where(with_id), outcomes.where(with_id)))
     idless = union_feeds_by_name(street, outcomes).where(~with_id & ~F.col("paired"))
-    return distinct_rows(select_canonical(joined).unionByName(select_canonical(idless)))
+    return joined.select(*columns).unionByName(idless.select(*columns))
+
+
+def reconcile(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The structured dataset from projected feeds that carry the ``paired`` flag."""
+    return distinct_rows(reconciled_rows(street, outcomes))

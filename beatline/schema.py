@@ -78,3 +78,18 @@ HEADER_TO_RECORD_COLUMN = {
     "Context": "context",
     "Outcome type": "outcome_type",
 }
+
+# A saved structured dataset as text, the layout streamed in from a landing folder.
+STRUCTURED_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in STRUCTURED_TEXT_COLUMNS])
+
+# The upload listing: one row per uploaded file.
+FEED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("folder", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("modified_at", T.TimestampType()),
+    ]
+)
