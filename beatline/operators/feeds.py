@@ -21,7 +21,7 @@ from beatline.functions import (
     null_if_missing,
     parse_double,
 )
-from beatline.schema import OUTCOME_RECORD_COLUMNS, REQUIRED_HEADERS, STREET_RECORD_COLUMNS
+from beatline.schema import FEED_KINDS, OUTCOME_RECORD_COLUMNS, REQUIRED_HEADERS, STREET_RECORD_COLUMNS
 from beatline.sources.tables import FeedTables
 
 
@@ -54,7 +54,9 @@ def route_by_kind(tables: FeedTables) -> DataFrame:
     return files.join(counts, "file_id", "left").select(
         "file_id",
         "fileType",
-        F.col("feed"),
+        # Routing looks at the kind alone; the extract further requires a
+        # well-formed '<a>-<b>-<slug>-<kind>.csv' name.
+        F.when(F.col("fileType").isin(*FEED_KINDS), F.col("fileType")).alias("feed"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
 

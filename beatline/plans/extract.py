@@ -18,12 +18,14 @@ from beatline.sources.csv_files import read_structured_csv, write_structured_csv
 from beatline.sources.tables import FeedTables
 
 
-def build_structured(tables: FeedTables, check_headers: bool = True, exclude_files: DataFrame | None = None) -> DataFrame:
+def build_structured(tables: FeedTables, check_headers: bool = False, exclude_files: DataFrame | None = None) -> DataFrame:
     """The deduplicated six-column incident dataset of an upload tree.
 
-    Files that are neither street nor outcomes files are ignored. With
-    ``check_headers`` a feed file lacking a required header raises an error
-    naming file and column (a check over the file listing only).
+    Files that are neither street nor outcomes files are ignored. A feed file
+    whose header lacks a column contributes its rows with that column null;
+    with ``check_headers`` such a file raises an error naming file and column
+    instead (a check over the file listing only). ``validate_feed_headers``
+    lists such files, and the header-validation stream quarantines them.
     ``exclude_files`` (frame with ``file_id``) leaves quarantined files out.
     """
     if exclude_files is not None:
@@ -44,7 +46,7 @@ def reconcile_feeds(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     return reconcile(street, outcomes)
 
 
-def extract_to_csv(spark: SparkSession, tables: FeedTables, output_path: str, check_headers: bool = True) -> DataFrame:
+def extract_to_csv(spark: SparkSession, tables: FeedTables, output_path: str, check_headers: bool = False) -> DataFrame:
     """Build the dataset, save it as CSV at ``output_path`` (replacing earlier output) and return the saved rows.
 
     Reading the saved folder back cuts the lineage: later analysis starts from
