@@ -5,7 +5,10 @@ returns, over ``structured_rows`` registered as a view. Tests run both and
 compare. Ties go to the smallest label in binary string order.
 """
 
-from beatline.operators.sql_parts import STRUCTURED_CTE, coordinate_text, query, title_case
+from beatline.operators.sql_parts import FEED_CTES, STRUCTURED_CTE, coordinate_text, query, title_case
+
+# The freshly extracted dataset as the ``ds`` the analytics read (extract mode).
+EXTRACTED_CTES = FEED_CTES + ",\nds AS (SELECT * FROM extracted)"
 
 _DISTRICT_COUNTS = """district_counts AS (
   SELECT districtName, count(*) AS n FROM ds WHERE districtName IS NOT NULL GROUP BY districtName)"""
@@ -110,13 +113,12 @@ LOWER_CASE_LABELS_SQL = query(
     f"lower({title_case('districtName')}) AS key FROM ds WHERE districtName IS NOT NULL",
 )
 
-CHART_DATA_SQL = query(
-    STRUCTURED_CTE, _DISTRICT_COUNTS, _TYPE_COUNTS,
-    select=f"""SELECT 'district' AS chart, (row_number() OVER (ORDER BY n, districtName))::INT AS position,
+_CHART_SELECT = f"""SELECT 'district' AS chart, (row_number() OVER (ORDER BY n, districtName))::INT AS position,
        {title_case('districtName')} AS label, n::BIGINT AS number_of_crimes FROM district_counts
 UNION ALL
-SELECT 'type', (row_number() OVER (ORDER BY n, crimeType))::INT, crimeType, n::BIGINT FROM type_counts""",
-)
+SELECT 'type', (row_number() OVER (ORDER BY n, crimeType))::INT, crimeType, n::BIGINT FROM type_counts"""
+CHART_DATA_SQL = query(STRUCTURED_CTE, _DISTRICT_COUNTS, _TYPE_COUNTS, select=_CHART_SELECT)
+EXTRACT_CHART_DATA_SQL = query(EXTRACTED_CTES, _DISTRICT_COUNTS, _TYPE_COUNTS, select=_CHART_SELECT)
 
 RANK_DISTRICT_EXTREMES_SQL = query(
     STRUCTURED_CTE, _TYPED_COUNTS,
@@ -128,24 +130,24 @@ UNION ALL
 SELECT 'min', (row_number() OVER (ORDER BY n DESC, districtName))::INT, districtName, crimeType, n::BIGINT FROM col_min""",
 )
 
-DISTRICT_REPORT_SQL = query(
-    STRUCTURED_CTE, _DISTRICT_COUNTS, _TYPED_COUNTS, _RANKED,
-    select=f"""SELECT d.districtName, {title_case('d.districtName')} AS district, d.n::BIGINT AS total,
+_REPORT_SELECT = f"""SELECT d.districtName, {title_case('d.districtName')} AS district, d.n::BIGINT AS total,
        m.crimeType AS most_common_type, m.n::BIGINT AS most_common_count,
        l.crimeType AS least_common_type, l.n::BIGINT AS least_common_count
 FROM district_counts d
 JOIN ranked m ON m.districtName = d.districtName AND m.most_rank = 1
-JOIN ranked l ON l.districtName = d.districtName AND l.least_rank = 1""",
-)
+JOIN ranked l ON l.districtName = d.districtName AND l.least_rank = 1"""
+DISTRICT_REPORT_SQL = query(STRUCTURED_CTE, _DISTRICT_COUNTS, _TYPED_COUNTS, _RANKED, select=_REPORT_SELECT)
+EXTRACT_DISTRICT_REPORT_SQL = query(EXTRACTED_CTES, _DISTRICT_COUNTS, _TYPED_COUNTS, _RANKED, select=_REPORT_SELECT)
 
-INSIGHTS_SQL = query(
-    STRUCTURED_CTE, _DISTRICT_COUNTS, _TYPED_COUNTS, _TYPE_COUNTS, _TOP,
-    """top_typed AS (SELECT c.crimeType, c.n FROM typed_counts c JOIN top USING (districtName))""",
-    select=f"""SELECT 'top_district' AS finding, {title_case('districtName')} AS label, n::BIGINT AS number_of_crimes FROM top
+_TOP_TYPED = """top_typed AS (SELECT c.crimeType, c.n FROM typed_counts c JOIN top USING (districtName))"""
+_INSIGHTS_SELECT = f"""SELECT 'top_district' AS finding, {title_case('districtName')} AS label, n::BIGINT AS number_of_crimes FROM top
 UNION ALL (SELECT 'top_district_most_common_type', crimeType, n::BIGINT FROM top_typed ORDER BY n DESC, crimeType LIMIT 1)
 UNION ALL (SELECT 'top_district_least_common_type', crimeType, n::BIGINT FROM top_typed ORDER BY n, crimeType LIMIT 1)
 UNION ALL (SELECT 'most_common_type', crimeType, n::BIGINT FROM type_counts ORDER BY n DESC, crimeType LIMIT 1)
-UNION ALL (SELECT 'least_common_type', crimeType, n::BIGINT FROM type_counts ORDER BY n, crimeType LIMIT 1)""",
+UNION ALL (SELECT 'least_common_type', crimeType, n::BIGINT FROM type_counts ORDER BY n, crimeType LIMIT 1)"""
+INSIGHTS_SQL = query(STRUCTURED_CTE, _DISTRICT_COUNTS, _TYPED_COUNTS, _TYPE_COUNTS, _TOP, _TOP_TYPED, select=_INSIGHTS_SELECT)
+EXTRACT_INSIGHTS_SQL = query(
+    EXTRACTED_CTES, _DISTRICT_COUNTS, _TYPED_COUNTS, _TYPE_COUNTS, _TOP, _TOP_TYPED, select=_INSIGHTS_SELECT
 )
 
 SCAN_STRUCTURED_CSV_SQL = query(STRUCTURED_CTE, select="SELECT * FROM ds")

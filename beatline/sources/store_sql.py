@@ -6,6 +6,7 @@ nulls last), in store form: coordinates as plain decimal text and a point
 location, null when either coordinate is null.
 """
 
+from beatline.operators.analytics_sql import EXTRACTED_CTES
 from beatline.operators.sql_parts import STRUCTURED_CTE, coordinate_text, query, title_case
 
 _NEW_ROWS = f"""picked AS (
@@ -32,6 +33,11 @@ LOAD_CRIME_STORE_SQL = query(
     select=f"SELECT {_STORE_COLUMNS} FROM stored_crimes UNION ALL SELECT {_STORE_COLUMNS} FROM new_rows",
 )
 
+EXTRACT_AND_LOAD_STORE_SQL = query(
+    EXTRACTED_CTES, _NEW_ROWS,
+    select=f"SELECT {_STORE_COLUMNS} FROM stored_crimes UNION ALL SELECT {_STORE_COLUMNS} FROM new_rows",
+)
+
 LOAD_SUMMARY_SQL = query(
     STRUCTURED_CTE,
     select="""SELECT count(*)::BIGINT AS offered,
