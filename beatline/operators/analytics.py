@@ -284,10 +284,11 @@ def approx_distinct_ids_per_district(ds: DataFrame, relative_sd: float = 0.01) -
 def multi_outcome_crimes(ds: DataFrame) -> DataFrame:
     """Incident ids on more than one row, with their row count and number of distinct districts.
 
-    Rows are hash-partitioned by id once; both aggregations then run inside
-    that partitioning without another shuffle.
+    Rows are first counted per (id, district), combined within each partition
+    before the shuffle, then summed per id.
     """
-    per_district = ds.where(F.col("crimeID").isNotNull()).select("crimeID", "districtName").repartition("crimeID").groupBy("crimeID", "districtName").agg(F.count(F.lit(1)).alias("n"))
+    with_id = ds.where(F.col("crimeID").isNotNull())
+    per_district = with_id.groupBy("crimeID", "districtName").agg(F.count(F.lit(1)).alias("n"))
     per_id = per_district.groupBy("crimeID").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count("districtName").cast("bigint").alias("districts")
     )

@@ -1,9 +1,10 @@
 """Diagnostics that explain why the reconciliation gives the rows it gives.
 
-Each works on projected feeds. Each is written so that one hash partitioning
-of the pruned rows carries all of its aggregations: later groupings use a
-superset of the partitioning keys, which Spark satisfies without another
-shuffle.
+Each works on projected feeds. Each aggregates in two steps: first by its
+finest key, combined within each partition before any row is shuffled, so an
+incident or group holding a large share of the rows reaches the shuffle as a
+handful of partial counts; then by the coarser key over that much smaller
+result.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def coordinate_mismatches(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     null), with each feed's row count.
     """
     key = ["sourceDir", "districtName", "crimeID"]
-    rows = _id_rows(street, outcomes, key + ["latitude", "longitude"]).repartition(*key)
+    rows = _id_rows(street, outcomes, key + ["latitude", "longitude"])
     per_point = rows.groupBy(*key, "latitude", "longitude").agg(F.sum("s").alias("s"), F.sum("o").alias("o"))
     per_incident = per_point.groupBy(*key).agg(
         F.sum("s").cast("bigint").alias("street_rows"),
@@ -45,18 +46,14 @@ def cross_folder_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     folders holding its street rows.
     """
     pair = ["crimeID", "districtName"]
-    rows = _id_rows(street, outcomes, pair + ["sourceDir"]).repartition(*pair)
+    rows = _id_rows(street, outcomes, pair + ["sourceDir"])
     per_folder = rows.groupBy(*pair, "sourceDir").agg(F.sum("s").alias("s"), F.sum("o").alias("o"))
-    per_pair = per_folder.groupBy(*pair).agg(
-        F.count(F.when(F.col("s") > 0, True)).cast("bigint").alias("street_folders"),
-        F.collect_list(F.when((F.col("o") > 0) & (F.col("s") == 0), F.struct("sourceDir", F.col("o").alias("n")))).alias(
-            "orphans"
-        ),
+    street_folders = per_folder.where(F.col("s") > 0).groupBy(*pair).agg(
+        F.count(F.lit(1)).cast("bigint").alias("street_folders")
     )
-    orphaned = per_pair.where(F.col("street_folders") > 0).select(*pair, "street_folders", F.explode("orphans").alias("x"))
-    return orphaned.select(
-        "crimeID", "districtName", F.col("x.sourceDir").alias("sourceDir"),
-        F.col("x.n").cast("bigint").alias("outcome_rows"), "street_folders",
+    orphaned = per_folder.where((F.col("o") > 0) & (F.col("s") == 0))
+    return orphaned.join(street_folders, pair, "inner").select(
+        "crimeID", "districtName", "sourceDir", F.col("o").cast("bigint").alias("outcome_rows"), "street_folders"
     )
 
 
