@@ -12,6 +12,7 @@ Ties always go to the smallest label in binary string order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,18 @@ def district_type_counts(ds: DataFrame) -> DataFrame:
     return ds.groupBy("districtName", "crimeType").agg(F.count(F.lit(1)).alias(N))
 
 
+def share_counts(ds: DataFrame) -> DataFrame:
+    """Cache ``district_type_counts(ds)`` so that every later use of it reads one aggregation of the data.
+
+    Jobs that answer several questions call this first. Spark substitutes the
+    cached relation wherever the same aggregation appears, before any filter
+    could be pushed into it, so the data is scanned once instead of once per
+    question. The table holds one row per observed district and type, small
+    at any scale; if an executor is lost, Spark recomputes it from the plan.
+    """
+    return district_type_counts(ds).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def count_by_district(ds: DataFrame) -> DataFrame:
     """Rows per non-null district, untyped rows included."""
     counts = district_type_counts(ds).where(F.col("districtName").isNotNull())
@@ -157,6 +170,7 @@ def least_common_type_per_district(ds: DataFrame) -> DataFrame:
 
 def district_report(ds: DataFrame) -> DataFrame:
     """Per district with a typed row: display name, total rows and most and least common types with counts."""
+    share_counts(ds)
     most = most_common_type_per_district(ds).select(
         "districtName", F.col("crimeType").alias("most_common_type"), F.col(N).alias("most_common_count")
     )
@@ -201,11 +215,13 @@ def chart_series(ds: DataFrame, chart: str) -> DataFrame:
 
 def chart_data(ds: DataFrame) -> DataFrame:
     """The data behind both bar charts: rows per district and rows per crime type, ascending."""
+    share_counts(ds)
     return chart_series(ds, "district").unionByName(chart_series(ds, "type"))
 
 
 def rank_district_extremes(ds: DataFrame) -> DataFrame:
     """The column-wise max and min tables, each ordered by count descending, ties by district name."""
+    share_counts(ds)
     order = [F.col(N).desc(), F.col("districtName").asc()]
     tables = [("max", district_column_max(ds)), ("min", district_column_min(ds))]
     ranked = [
@@ -222,7 +238,7 @@ def insights(ds: DataFrame) -> DataFrame:
     'top_district_least_common_type', 'most_common_type', 'least_common_type'.
     A finding with no typed rows is absent.
     """
-    return insights_from_counts(district_type_counts(ds))
+    return insights_from_counts(share_counts(ds))
 
 
 def insights_from_counts(counts: DataFrame) -> DataFrame:

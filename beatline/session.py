@@ -41,6 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; a fresh local one only when none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
