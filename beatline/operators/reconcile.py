@@ -6,8 +6,10 @@ without crimeType). The plan:
 
 1. Rows *with* an incident id go through one full outer equi-join on
    (sourceDir, districtName, crimeID, latitude, longitude), null matching
-   null. A group holding one feed only finds no partner, so unpaired groups
-   pass through the same join with no branch.
+   null. Each feed is first reduced to its distinct values per key, so
+   repeated lines never multiply in the join. A group holding one feed only
+   finds no partner, so unpaired groups pass through the same join with no
+   branch.
 2. Rows *without* an id are kept only where their group is unpaired; they
    never enter the join, where rows sharing a map point would fan out only to
    be dropped.
@@ -16,7 +18,7 @@ without crimeType). The plan:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions import resolve_outcome
@@ -116,16 +118,62 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return select_canonical(df).distinct()
 
 
+def _key_text(c: str) -> Column:
+    # Non-null text standing for a coordinate: equal doubles give equal text
+    # (adding 0.0 turns -0.0 into 0.0) and null gets a token no double prints as.
+    return F.coalesce((F.col(c) + F.lit(0.0)).cast("string"), F.lit("null"))
+
+
+def _values_per_key(df: DataFrame, values: tuple[str, ...], side: str) -> DataFrame:
+    """One row per join key with the distinct value tuples of that key, combined within partitions first."""
+    keyed = df.select(
+        "sourceDir", "districtName", "crimeID", "latitude", "longitude", *values,
+        _key_text("latitude").alias("lat_key"), _key_text("longitude").alias("lon_key"),
+    )
+    return keyed.groupBy("sourceDir", "districtName", "crimeID", "lat_key", "lon_key").agg(
+        F.max("latitude").alias(f"{side}_latitude"),
+        F.max("longitude").alias(f"{side}_longitude"),
+        F.collect_set(F.struct(*values)).alias(f"{side}_values"),
+    )
+
+
+def matched_distinct(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The set of rows ``resolve_joined_outcome(join_feeds(street, outcomes))`` gives, without repeats.
+
+    Each feed is first reduced to one row per join key holding its distinct
+    (crimeType, lastOutcome) or (lastOutcome) values, so repeated lines and a
+    key holding a large share of the rows reach the join as one small set.
+    The join then pairs those sets; its keys are the aggregation's keys, so
+    it needs no further shuffle. Inputs have non-null crimeID.
+    """
+    s = _values_per_key(street, ("crimeType", "lastOutcome"), "s")
+    o = _values_per_key(outcomes, ("lastOutcome",), "o")
+    joined = s.join(o, ["sourceDir", "districtName", "crimeID", "lat_key", "lon_key"], "full_outer")
+    pairs = joined.select(
+        "sourceDir", "districtName", "crimeID",
+        F.coalesce("s_latitude", "o_latitude").alias("latitude"),
+        F.coalesce("s_longitude", "o_longitude").alias("longitude"),
+        F.explode_outer("s_values").alias("sv"),
+        "o_values",
+    ).select("*", F.explode_outer("o_values").alias("ov"))
+    return pairs.select(
+        "sourceDir", "districtName", "crimeID", "latitude", "longitude",
+        F.col("sv.crimeType").alias("crimeType"),
+        resolve_outcome(F.col("ov.lastOutcome"), F.col("sv.lastOutcome")).alias("lastOutcome"),
+    )
+
+
 def reconciled_rows(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each folder's reconciled rows before the dataset-wide distinct: sourceDir plus the six columns.
 
     Inputs carry the ``paired`` flag. Rows of one folder depend only on that
     folder's feed rows, which lets a refresh recompute just the folders that
-    received new files.
+    received new files. Repeats may remain; the result is meant to be made
+    distinct.
     """
     with_id = F.col("crimeID").isNotNull()
     columns = ("sourceDir",) + STRUCTURED_COLUMNS
-    joined = resolve_joined_outcome(join_feeds(street.where(with_id), outcomes.where(with_id)))
+    joined = matched_distinct(street.where(with_id), outcomes.where(with_id))
     idless = union_feeds_by_name(street, outcomes).where(~with_id & ~F.col("paired"))
     return joined.select(*columns).unionByName(idless.select(*columns))
 
