@@ -155,3 +155,11 @@ def test_database_load_binds_values_and_replays_nothing(spark):
     batch = spark.createDataFrame(BATCH, STRUCTURED_SCHEMA)
     assert row_bag(DB.load_crimes_to_database(spark, batch, db).collect()) == _expected_store()
     assert row_bag(DB.load_crimes_to_database(spark, batch, db).collect()) == _expected_store()
+
+
+def test_sql_over_the_stored_table(spark):
+    path = f"{work_dir(spark, 'query_store')}/store"
+    S.ensure_store(spark, path, seed=spark.createDataFrame(STORED, STORE_SCHEMA))
+    S.load_store(spark, spark.createDataFrame(BATCH, STRUCTURED_SCHEMA), path)
+    rows = S.query_store(spark, path, "SELECT district_name, count(*) AS n FROM crimes GROUP BY district_name").collect()
+    assert sorted(tuple(r) for r in rows) == [("d", 1), ("it's", 1), ("kept", 1)]
