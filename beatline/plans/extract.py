@@ -47,7 +47,7 @@ def reconcile_feeds(street: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def extract_to_csv(spark: SparkSession, tables: FeedTables, output_path: str, check_headers: bool = False) -> DataFrame:
-    """Build the dataset, save it as CSV at ``output_path`` (replacing earlier output) and return the saved rows.
+    """Build the dataset, save it as CSV in the new folder ``output_path`` and return the saved rows.
 
     Reading the saved folder back cuts the lineage: later analysis starts from
     the written files instead of recomputing the reconciliation.
