@@ -14,6 +14,7 @@ import duckdb
 import pytest
 
 from beatline.session import build_session
+from golden_tree import build_tree
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def tree(spark):
+    """The hand-built upload tree of ``golden_tree``."""
+    return build_tree(spark)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
