@@ -138,14 +138,14 @@ def top_district_type_extremes_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def district_column_max(ds: DataFrame) -> DataFrame:
-    """Per district, the greatest type and, independently, the greatest type count (the original report's table)."""
+    """Per district, the greatest type and, independently, the greatest type count (the column-wise table)."""
     return count_by_district_type(ds).groupBy("districtName").agg(
         F.max("crimeType").alias("crimeType"), F.max(N).alias(N)
     )
 
 
 def district_column_min(ds: DataFrame) -> DataFrame:
-    """Per district, the least type and, independently, the least type count (the original report's table)."""
+    """Per district, the least type and, independently, the least type count (the column-wise table)."""
     return count_by_district_type(ds).groupBy("districtName").agg(
         F.min("crimeType").alias("crimeType"), F.min(N).alias(N)
     )

@@ -2,8 +2,8 @@
 
 Written the plain way over ``feed_files``, ``street_records`` and
 ``outcome_records`` registered as views: the extract joins everything first
-and drops id-less rows of paired groups afterwards, as the original script
-did, which is an independent statement of what the Spark plan computes.
+and drops id-less rows of paired groups afterwards, an independent
+statement of what the Spark plan computes.
 """
 
 from beatline.operators.sql_parts import FEED_CTES, number, query

@@ -4,8 +4,8 @@
 2. Which types lead and trail there? -> ``top_district_type_extremes``
 3. Which types lead and trail overall? -> ``chart_series(ds, 'type')``, ``type_extremes``
 4. Per district, the leading and trailing types -> ``count_by_district_type``,
-   ``district_column_max`` / ``district_column_min`` (as the original report
-   printed them) and ``most_common_type_per_district`` /
+   ``district_column_max`` / ``district_column_min`` (the column-wise tables, type and count
+   taken independently) and ``most_common_type_per_district`` /
    ``least_common_type_per_district`` (each type with its own count).
 """
 
