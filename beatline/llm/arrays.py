@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 2_000_000
 
 _POWERS = np.ones(1, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -70,16 +70,10 @@ def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     at -= np.repeat(starts, np.diff(np.append(starts, len(units))))
     values = _powers(int(at.max()) + 1)[at]
     values *= units[starts[0] :].astype(np.uint64) + np.uint64(1)
-    bounds = np.empty(2 * len(starts), dtype=np.int64)
-    bounds[0::2], bounds[1::2] = starts - starts[0], ends - starts[0]
-    touching = bounds[1:-1:2] == bounds[2::2]
-    # Where spans touch, or the last one ends the array, there is no gap between them to leave out.
-    keep = np.ones(len(bounds), dtype=bool)
-    keep[1:-1:2] = ~touching
-    keep[-1] = bounds[-1] < len(values)
-    sums = np.add.reduceat(values, bounds[keep])
-    own = (np.cumsum(keep) - 1)[0::2]
-    return mix(sums[own] + (ends - starts).astype(np.uint64) * _BASE)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values, out=sums[1:])
+    # Sums wrap around at 2^64, and so do their differences: each is the sum over one span.
+    return mix(sums[ends - starts[0]] - sums[starts - starts[0]] + (ends - starts).astype(np.uint64) * _BASE)
 
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -121,12 +121,13 @@ class WordCache:
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after another, and the offsets of each word's ids."""
         known = self.known
-        if new := [word for word in words if word not in known]:
+        runs = list(map(known.get, words))
+        if new := [i for i, run in enumerate(runs) if run is None]:
+            encoded = self.encode([words[i] for i in new])
             if len(known) + len(new) > self.size:
                 known.clear()
-                new = words
-            known.update(zip(new, self.encode(new)))
-        runs = [known[word] for word in words]
+            for i, run in zip(new, encoded):
+                runs[i] = known[words[i]] = run
         lengths = np.fromiter(map(len, runs), np.int64, len(runs)) // 4
         return np.frombuffer(b"".join(runs), dtype=np.uint32), offsets_of(lengths)
 

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LANES = 1024
-SEGMENT_ROWS = 128
+LANES = 4096
+SEGMENT_ROWS = 64
 #: Frequencies are scaled to this many bits; more ids than 2^20 need a larger value.
 SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)
@@ -59,16 +59,17 @@ def encode(ids: np.ndarray, table: FrequencyTable) -> list[Segment]:
     lanes = min(LANES, max(1, len(ids) // 64))
     states = np.full(lanes, LOWEST, dtype=np.uint64)
     room, scale = np.uint64(63 - SCALE_BITS), np.uint64(SCALE_BITS)
+    frequencies, starts = table.frequency[symbols], table.start[symbols]
     segments, words = [], []
     rows = -(-len(ids) // lanes)
     for row in range(rows - 1, -1, -1):
-        here = symbols[row * lanes : (row + 1) * lanes]
-        frequency, x = table.frequency[here], states[: len(here)]
+        frequency = frequencies[row * lanes : (row + 1) * lanes]
+        x = states[: len(frequency)]
         full = x >= frequency << room
         words.append((x[full] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
         x[full] >>= np.uint64(32)
         quotient = x // frequency
-        x += table.start[here] + quotient * ((np.uint64(1) << scale) - frequency)
+        x += starts[row * lanes : (row + 1) * lanes] + quotient * ((np.uint64(1) << scale) - frequency)
         if row % SEGMENT_ROWS == 0:
             kept, coded = states.tobytes(), np.concatenate(words[::-1]).tobytes()
             size = min(len(ids), (row + SEGMENT_ROWS) * lanes) - row * lanes

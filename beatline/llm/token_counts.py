@@ -12,7 +12,6 @@ chance of about one in 10^19.
 
 from __future__ import annotations
 
-import functools
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -24,26 +23,18 @@ from pyspark.sql import functions as F
 
 from beatline.llm.arrays import offsets_of, span_hashes, text_groups
 from beatline.llm.pretokens import code_points, split_texts
-from beatline.llm.tokenizer_file import FileTokenizer
+from beatline.llm.tokenizer_file import SIGN_OF_BYTE, FileTokenizer
 
 WORD_END = "</w>"
 
 
-@functools.cache
-def _byte_of_sign() -> dict[str, int]:
-    """The printable sign by which byte-level vocabularies write each byte, turned round."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def frequent_lengths(content: str) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the words that the vocabulary of a tokenizer file holds whole, and their lengths in tokens."""
-    signs, words = _byte_of_sign(), []
+    byte_of, words = {sign: byte for byte, sign in SIGN_OF_BYTE.items()}, []
     for token in json.loads(content)["model"]["vocab"]:
         if token.endswith(WORD_END) and token != WORD_END:
             try:
-                words.append(bytes(signs[c] for c in token.removesuffix(WORD_END)).decode())
+                words.append(bytes(byte_of[c] for c in token.removesuffix(WORD_END)).decode())
             except UnicodeDecodeError:
                 pass  # part of a character
     tokenizer = FileTokenizer(content, spaced=False)

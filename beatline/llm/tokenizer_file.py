@@ -9,6 +9,7 @@ strings inside a text become their special id, as is the library's default.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 
@@ -16,6 +17,10 @@ import numpy as np
 
 from beatline.llm.pretokens import WordCache, ids_of_texts, split_texts
 
+#: The printable sign by which byte-level vocabularies write each byte.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+SIGN_OF_BYTE = {b: chr(b) for b in PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+
 
 class FileTokenizer:
     """``spaced`` is for byte-level files that keep white space; else words are lower-cased and white space goes."""
@@ -26,17 +31,24 @@ class FileTokenizer:
 
         self.spaced = spaced
         self.tokenizer = Tokenizer.from_str(content)
-        self.specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) + ")")
+        self.special_ids = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) + ")")
         self.cache = WordCache(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, dtype=np.uint32).tobytes() for e in encoded]
+        """The ids of pre-tokens. For byte-level files the model takes them directly, each byte written as its sign."""
+        if self.spaced:
+            special, signs, tokenize = self.special_ids, SIGN_OF_BYTE, self.tokenizer.model.tokenize
+            runs = [[special[w]] if w in special else [t.id for t in tokenize(w.encode().decode("latin-1").translate(signs))] for w in words]
+        else:
+            runs = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = np.fromiter(itertools.chain.from_iterable(runs), np.uint32).tobytes()
+        ends = list(itertools.accumulate(map(len, runs), initial=0))
+        return [ids[4 * a : 4 * b] for a, b in itertools.pairwise(ends)]
 
     def pieces(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The texts cut at special strings: all pieces, which of them are special, and each text's number of pieces."""
-        parts = [self.special.split(text) if any(s in text for s in self.specials) else [text] for text in texts]
+        parts = [self.special.split(text) if any(s in text for s in self.special_ids) else [text] for text in texts]
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
         special = np.fromiter((i % 2 == 1 for part in parts for i in range(len(part))), bool, int(counts.sum()))
         return [piece for part in parts for piece in part], special, counts
