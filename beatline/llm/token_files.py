@@ -27,7 +27,10 @@ from beatline.llm.tables import with_global_start, written
 from beatline.llm.tokenizer_file import byte_level_tokenizer
 
 SEGMENTS = "array<struct<n_ids:bigint,states:binary,words:binary,crc32:bigint>>"
-BLOCKS = "part int, block int, part_start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, ids binary"
+BLOCKS = (
+    "part int, block int, part_start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, ids binary,"
+    " used_ids array<long>, id_counts array<long>"
+)
 
 
 def _with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,41 +42,42 @@ def token_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame
     """The documents' ids in blocks of whole documents, each part in the order of its rows (see ``BLOCKS``).
 
     ``documents`` has the columns doc_id and text. A null text has the end id alone.
-    ``ids`` holds unsigned 32-bit integers, the lowest byte first.
+    ``ids`` holds unsigned 32-bit integers, the lowest byte first. The last block of a task
+    also says how often each id occurs in all blocks of the task.
     """
     content = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    names = [column.split()[0] for column in BLOCKS.split(",")]
+
+    def one_row(block: dict, counts: np.ndarray | None) -> pa.RecordBatch:
+        used = None if counts is None else np.flatnonzero(counts)
+        row = block | {"used_ids": used, "id_counts": None if used is None else counts[used]}
+        kinds = {"part": pa.int32(), "block": pa.int32(), "part_start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
+        return pa.RecordBatch.from_arrays([pa.array([row[n]], kinds.get(n, pa.list_(pa.int64()))) for n in names], names)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part, start, number = byte_level_tokenizer(content.value), TaskContext.get().partitionId(), 0, 0
+        last, total = None, np.zeros(0, dtype=np.int64)
         for batch in batches:
-            row = 0
+            doc_ids, row = batch.column("doc_id").to_pylist(), 0
             for group in text_groups([x or "" for x in batch.column("text").to_pylist()]):
                 ids, counts = _with_end(*coder.encode(group), end_id)
-                doc_ids = batch.column("doc_id").slice(row, len(group)).cast(pa.int64())
-                one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(group)], pa.int32()), values)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([start]), pa.array([len(ids)]), one(doc_ids), one(pa.array(counts)), pa.array([ids.astype("<u4").tobytes()], pa.binary())],
-                    ["part", "block", "part_start", "n_tokens", "doc_ids", "doc_tokens", "ids"],
-                )
-                row, start, number = row + len(group), start + len(ids), number + 1
+                if last:
+                    yield one_row(last, None)
+                last = {"part": part, "block": number, "part_start": start, "n_tokens": len(ids), "ids": ids.astype("<u4").tobytes()}
+                last |= {"doc_ids": doc_ids[row : row + len(group)], "doc_tokens": counts}
+                more = np.bincount(ids, minlength=len(total))
+                more[: len(total)] += total
+                row, start, number, total = row + len(group), start + len(ids), number + 1, more
+        if last:
+            yield one_row(last, total)
 
     return documents.select("doc_id", "text").mapInArrow(blocks, BLOCKS)
 
 
 def count_ids(blocks: DataFrame) -> DataFrame:
-    """How often each id occurs: each task sums its blocks first, so a row per task and id is shuffled."""
-
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                more = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(total))
-                more[: len(total)] += total
-                total = more
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "count"])
-
-    return blocks.select("ids").mapInArrow(counts, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    """How often each id occurs, from the sums that each task has left in its last block."""
+    pairs = blocks.select(F.inline(F.arrays_zip(F.col("used_ids").alias("id"), F.col("id_counts").alias("count"))))
+    return pairs.groupBy("id").agg(F.sum("count").alias("count"))
 
 
 def _frequency_table(frequencies: DataFrame) -> FrequencyTable:
