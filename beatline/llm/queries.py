@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.llm.byte_bpe import decode_ids, default_vocabulary, encode_text, read_rank_file
+from beatline.llm.languages import identify, learn_profiles
 from beatline.llm.packing import pack
-from beatline.llm.tables import documents
+from beatline.llm.quality import judge, learn_kinds, measure
+from beatline.llm.tables import documents, written
 from beatline.llm.token_counts import count_tokens
 from beatline.llm.token_files import read_token_files, write_token_files
 from beatline.llm.tokenizer_file import read_tokenizer_file
+from beatline.llm.url_filters import judge_urls
 from beatline.session import work_dir
 
 
@@ -55,3 +58,35 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = read_tokenizer_file(default_vocabulary("byte_bpe_50k.json"))
     pieces = pack(documents(spark, data_dir), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, whether it fails the fixed limits, and whether it is kept."""
+    measured = written(documents(spark, data_dir).select("doc_id", "lang", "source", measure(F.col("text")).alias("counts")), "quality-counts")
+    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge(measured, learn_kinds(measured)).select("doc_id", *(f"counts.{name}" for name in shown), "base_failed", "kept")
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by profiles learned from three quarters of the labelled documents; the rest is held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = documents(spark, data_dir)
+    profiles = learn_profiles(docs.where(~held_out).select("text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+#: Hosts and paths with their verdicts; an entry also holds for subdomains and longer paths.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path, deciding rule and verdict by ``URL_RULES``."""
+    pages = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet")
+    return judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
