@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from beatline.llm.byte_bpe import decode_ids, default_vocabulary, encode_text, read_rank_file
 from beatline.llm.languages import identify, learn_profiles
+from beatline.llm.line_dedup import remove_boilerplate
+from beatline.llm.near_duplicates import near_duplicates
 from beatline.llm.packing import pack
 from beatline.llm.quality import judge, learn_kinds, measure
 from beatline.llm.tables import documents, written
@@ -19,6 +21,7 @@ from beatline.llm.token_counts import count_tokens
 from beatline.llm.token_files import read_token_files, write_token_files
 from beatline.llm.tokenizer_file import read_tokenizer_file
 from beatline.llm.url_filters import judge_urls
+from beatline.llm.vector_search import top_vectors
 from beatline.session import work_dir
 
 
@@ -90,3 +93,23 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, deciding rule and verdict by ``URL_RULES``."""
     pages = spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet")
     return judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+
+
+def remove_document_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur in ten sources or more, and how many lines went."""
+    docs = documents(spark, data_dir).select("doc_id", "source", "text")
+    return remove_boilerplate(docs, removed="n_removed").select("doc_id", "n_removed", "text")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by inner product for every fiftieth vec_id, with components in steps of 1/256."""
+    x = F.col("embedding")
+    table = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    finite = x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+    vectors = table.where(finite).select("vec_id", F.transform(x, lambda v: F.floor(256 * v.cast("double")).cast("int")).alias("vector"))
+    return top_vectors(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def group_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by three-word shingles with a similarity of 0.85 or more."""
+    return near_duplicates(documents(spark, data_dir), size=3, per_cent=85)
