@@ -8,27 +8,20 @@ from pyspark.sql import functions as F
 from beatline.llm.tables import written
 
 
-def _star(links: DataFrame, larger_only: bool) -> DataFrame:
-    """Hang the neighbours ``b`` of each node ``a`` on the smallest node among them and ``a`` itself."""
-    least = links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    joined = links.join(least, "a")
-    if larger_only:
-        return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return joined.select(F.explode(F.array(F.struct("b", "least"), F.struct(F.col("a").alias("b"), "least"))).alias("x")).select(F.col("x.b").alias("a"), F.col("x.least").alias("b"))
-
-
 def components(links: DataFrame) -> DataFrame:
     """For each node of the links (a, b) but the smallest of its component: node, component (that smallest node).
 
-    Each round hangs larger neighbours, then smaller ones, on the smallest known; the number
-    of rounds grows with the logarithm of the longest path. Links stay distributed, and no
-    node's neighbours are gathered in one row.
+    Each round hangs every node and its neighbours on the smallest node among them, which halves
+    long paths, until nothing changes. Links stay distributed, and no node's neighbours are
+    gathered in one row.
     """
     seen = None
     while True:
-        both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a != b")
-        stars = _star(_star(both, True).distinct(), False).where("a != b").distinct()
-        links = written(stars, "component-links")
+        ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")
+        both = links.where("a != b").select(ends).select("x.*").repartition("a")
+        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+        hung = both.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        links = written(hung.where("a != b").distinct(), "component-links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

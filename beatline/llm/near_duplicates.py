@@ -7,7 +7,7 @@
 3. Clusters are dealt in chunks of bounded size. Within a chunk, sketches give an
    estimate for every pair, and pairs that may be similar enough are verified on
    their full sets. A chunk gives only the links that join its documents, not all pairs.
-4. Clusters of one chunk are done. Larger ones are dealt once more at random, which
+4. Clusters of one chunk are done. Larger ones are dealt in two random orders, which
    joins what is alike throughout; then every two chunks are compared that hold
    different components, so no link between components is missed.
 
@@ -143,20 +143,19 @@ def near_duplicates(documents: DataFrame, size: int = 5, per_cent: int = 80) ->
     clusters = clusters.union(clusters.select(F.col("component").alias("node"), "component").distinct())
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("parts"))
     placed = clusters.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "parts")
-    texts = documents.select("doc_id", "text").join(placed, "doc_id").dropDuplicates(["doc_id"])
+    # Always by a shuffle: which documents are candidates is a table that grows with the corpus.
+    texts = documents.select("doc_id", "text").join(placed.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     members = written(texts.withColumn("known", F.col("doc_id")), "near-members")
 
-    def dealt(rows: DataFrame, salt: int) -> DataFrame:
-        return rows.withColumn("chunk", F.xxhash64("cluster", F.pmod(F.xxhash64("doc_id", F.lit(salt)), "parts")))
-
-    links = written(_links_in_chunks(dealt(members, 1), size, per_cent), "near-links")
+    # Large clusters are dealt twice, in two orders.
+    deals = F.explode(F.when(F.col("parts") > 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))).alias("salt")
+    dealt = members.select("*", deals).withColumn("chunk", F.xxhash64("cluster", "salt", F.pmod(F.xxhash64("doc_id", "salt"), "parts")))
+    joined = components(_links_in_chunks(dealt, size, per_cent))
     large = members.where("parts > 1")
     if not large.isEmpty():
-        links = links.union(_links_in_chunks(dealt(_with_known(large, components(links)), 2), size, per_cent))
-        links = written(links, "near-links")
-        large = written(_with_known(large, components(links)), "near-large")
-        links = links.union(_links_in_chunks(_across_chunks(large), size, per_cent))
-    joined = components(links)
+        large = written(_with_known(large, joined), "near-large")
+        known = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        joined = components(known.union(_links_in_chunks(_across_chunks(large), size, per_cent)))
 
     component = classes.join(joined, classes["first"] == joined["node"], "left").select(*same, F.coalesce("component", "first").alias("component"))
     out = signed.join(component, same, "left").select("doc_id", "n_shingles", F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), "doc_id").alias("component_id"))
