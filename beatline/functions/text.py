@@ -47,9 +47,11 @@ def strip_decimal_zeros(text: Column) -> Column:
 def coordinate_text(c: Column | str) -> Column:
     """Plain decimal text of a double rounded to ten places, never in exponent form.
 
-    -0.000123 gives '-0.000123', 52 gives '52.0' and 0 gives '0.0'.
+    -0.000123 gives '-0.000123', 52 gives '52.0' and 0 gives '0.0'. NaN and infinities give null.
     """
-    return strip_decimal_zeros(_col(c).try_cast("decimal(38,10)").cast("string"))
+    c = _col(c)
+    text = F.call_function("format_number", F.round(c, 10), F.lit("0.0#########"))
+    return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), text)
 
 
 def exact_decimal_text(c: Column | str) -> Column:

@@ -14,11 +14,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.functions import coordinate_text, exact_decimal_text, parse_double, point_ewkt
+from beatline.functions import coordinate_text, parse_double, point_ewkt
 from beatline.operators import analytics as A
 from beatline.operators import diagnostics as D
 from beatline.operators import feeds as FD
 from beatline.operators import reconcile as R
+from beatline.operators import registers as G
 from beatline.plans.analysis import report_as_one_frame, report_tables
 from beatline.plans.extract import build_structured, extract_to_csv
 from beatline.plans.incremental import IncrementalExtract
@@ -26,6 +27,7 @@ from beatline.session import work_dir
 from beatline.sources import database as DB
 from beatline.sources import store as S
 from beatline.sources.csv_files import read_structured_csv, write_structured_csv
+from beatline.sources.csv_tree import read_csv_tree
 from beatline.sources.tables import FeedTables, read_feed_tables, read_stored_crimes, read_structured_rows, read_table
 
 
@@ -138,8 +140,9 @@ def id_less_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- extract mode ------------------------------------------------------------------------
 
 
-def extract_structured_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_to_csv(spark, read_feed_tables(spark, data_dir), work_dir(spark, "extract_structured_dataset"))
+def extract_structured_dataset(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The dataset of an upload tree, saved as CSV under ``output_path`` (by default a new shared folder)."""
+    return extract_to_csv(spark, read_feed_tables(spark, data_dir), output_path or work_dir(spark, "extract_structured_dataset"))
 
 
 def multi_outcome_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,12 +314,6 @@ def coordinate_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return finite.distinct().select("value", coordinate_text("value").alias("text"))
 
 
-def exact_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    ds = _ds(spark, data_dir)
-    values = ds.select(F.explode(F.array("latitude", "longitude")).alias("value")).where(F.col("value").isNotNull())
-    return values.distinct().select("value", exact_decimal_text("value").alias("text"))
-
-
 # --- the keyed store ---------------------------------------------------------------------
 
 
@@ -357,18 +354,18 @@ def store_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.insights(S.stored_as_structured(read_stored_crimes(spark, data_dir)))
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str, slices: int = 4, stop_after: int = 1) -> DataFrame:
-    """A store load that stops after ``stop_after`` of its ``slices`` committed slices, then is run again.
+def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A load into a store that a stopped load has left with about a quarter of the new rows.
 
-    The rerun compares the batch with the store as the stopped run left it and
-    writes only the ids still missing; a third run inserts nothing. The store
-    afterwards equals one uninterrupted load.
+    The load compares the batch with the store as it finds it and writes only the ids still
+    missing; another one inserts nothing. The store afterwards equals one uninterrupted load.
     """
     path = _seeded_store(spark, data_dir, "resume_interrupted_load")
     batch = _ds(spark, data_dir)
-    S.load_store(spark, batch, path, slices=slices, max_slices=stop_after)
-    S.load_store(spark, batch, path, slices=slices)
-    return S.load_store(spark, batch, path, slices=slices).store
+    new = S.insert_new_crimes(batch, S.read_store(spark, path))
+    new.where(F.pmod(F.xxhash64("crime_id"), F.lit(4)) == 0).write.mode("append").parquet(path)
+    S.load_store(spark, batch, path)
+    return S.load_store(spark, batch, path).store
 
 
 def load_crimes_to_database(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "crimes") -> DataFrame:
@@ -410,3 +407,38 @@ def incremental_extract_new_uploads(spark: SparkSession, data_dir: str, cutoff=N
     extract.refresh(tables)
     extract.refresh(tables)
     return extract.dataset()
+
+
+# --- registers and time series -----------------------------------------------------------
+
+
+def monthly_counts_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.monthly_counts_by_district(FD.scan_street_feed(read_feed_tables(spark, data_dir)))
+
+
+def outcome_filing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_feed_tables(spark, data_dir)
+    return G.outcome_filing_lag(FD.scan_street_feed(tables), FD.scan_outcomes_feed(tables))
+
+
+def latest_outcome_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.latest_outcome_per_incident(read_feed_tables(spark, data_dir))
+
+
+def stale_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_feed_tables(spark, data_dir)
+    return G.stale_statuses(tables, build_structured(tables))
+
+
+def outcomes_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.outcomes_by_crime_type(_ds(spark, data_dir))
+
+
+def crime_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.crime_map_points(_ds(spark, data_dir))
+
+
+def scan_csv_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of a tree of raw street and outcomes CSV files, both feeds stacked by column name."""
+    tree = read_csv_tree(read_table(spark, data_dir, "csv_files"))
+    return tree.street.unionByName(tree.outcomes, allowMissingColumns=True)

@@ -12,30 +12,36 @@ Ties always go to the smallest label in binary string order.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.functions import lower_case, title_case
+from beatline.session import checkpoint_root
 
 N = "number_of_crimes"
 
 
 def district_type_counts(ds: DataFrame) -> DataFrame:
-    """Rows per (districtName, crimeType), null keys kept: the base of every question."""
+    """Rows per (districtName, crimeType), null keys kept: the base of every question.
+
+    ``ds`` may also be such a count itself, as ``share_counts`` gives; it is returned as it is.
+    """
+    if N in ds.columns:
+        return ds
     return ds.groupBy("districtName", "crimeType").agg(F.count(F.lit(1)).alias(N))
 
 
 def share_counts(ds: DataFrame) -> DataFrame:
-    """Cache ``district_type_counts(ds)`` so that every later use of it reads one aggregation of the data.
+    """``district_type_counts(ds)``, computed once and kept in the shared checkpoint folder.
 
-    Jobs that answer several questions call this first. Spark substitutes the
-    cached relation wherever the same aggregation appears, before any filter
-    could be pushed into it, so the data is scanned once instead of once per
-    question. The table holds one row per observed district and type, small
-    at any scale; if an executor is lost, Spark recomputes it from the plan.
+    Jobs that answer several questions call this first and ask the counts instead of
+    the data, which is then scanned once. The table holds one row per observed
+    district and type, and belongs to this call alone: data that changes later is counted anew.
     """
-    return district_type_counts(ds).persist(StorageLevel.MEMORY_AND_DISK)
+    if N in ds.columns:
+        return ds
+    checkpoint_root(ds.sparkSession)
+    return district_type_counts(ds).checkpoint()
 
 
 def count_by_district(ds: DataFrame) -> DataFrame:
@@ -170,7 +176,7 @@ def least_common_type_per_district(ds: DataFrame) -> DataFrame:
 
 def district_report(ds: DataFrame) -> DataFrame:
     """Per district with a typed row: display name, total rows and most and least common types with counts."""
-    share_counts(ds)
+    ds = share_counts(ds)
     most = most_common_type_per_district(ds).select(
         "districtName", F.col("crimeType").alias("most_common_type"), F.col(N).alias("most_common_count")
     )
@@ -215,13 +221,13 @@ def chart_series(ds: DataFrame, chart: str) -> DataFrame:
 
 def chart_data(ds: DataFrame) -> DataFrame:
     """The data behind both bar charts: rows per district and rows per crime type, ascending."""
-    share_counts(ds)
+    ds = share_counts(ds)
     return chart_series(ds, "district").unionByName(chart_series(ds, "type"))
 
 
 def rank_district_extremes(ds: DataFrame) -> DataFrame:
     """The column-wise max and min tables, each ordered by count descending, ties by district name."""
-    share_counts(ds)
+    ds = share_counts(ds)
     order = [F.col(N).desc(), F.col("districtName").asc()]
     tables = [("max", district_column_max(ds)), ("min", district_column_min(ds))]
     ranked = [

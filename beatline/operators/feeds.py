@@ -136,9 +136,9 @@ def scan_outcomes_feed(tables: FeedTables) -> DataFrame:
     return scan_feed_rows(tables.outcomes, classify_files(tables.files), "outcomes", OUTCOME_RECORD_COLUMNS)
 
 
-def project_street(scan: DataFrame) -> DataFrame:
-    """Street rows as (sourceDir, crimeID, districtName, latitude, longitude, crimeType, lastOutcome)."""
-    extra = [c for c in ("paired",) if c in scan.columns]
+def project_street(scan: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Street rows as (sourceDir, crimeID, districtName, latitude, longitude, crimeType, lastOutcome) and the columns ``keep``."""
+    extra = [*(c for c in ("paired",) if c in scan.columns), *keep]
     return scan.select(
         F.col("folder").alias("sourceDir"),
         null_if_missing("crime_id").alias("crimeID"),
@@ -151,9 +151,9 @@ def project_street(scan: DataFrame) -> DataFrame:
     )
 
 
-def project_outcomes(scan: DataFrame) -> DataFrame:
-    """Outcome rows as (sourceDir, crimeID, districtName, latitude, longitude, lastOutcome)."""
-    extra = [c for c in ("paired",) if c in scan.columns]
+def project_outcomes(scan: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Outcome rows as (sourceDir, crimeID, districtName, latitude, longitude, lastOutcome) and the columns ``keep``."""
+    extra = [*(c for c in ("paired",) if c in scan.columns), *keep]
     return scan.select(
         F.col("folder").alias("sourceDir"),
         null_if_missing("crime_id").alias("crimeID"),
@@ -183,7 +183,11 @@ def require_complete_headers(files: DataFrame) -> None:
 
     Runs over the file listing only (one row per file), never the records.
     """
-    bad = validate_feed_headers(files).select("folder", "file_name", "missing_column").limit(5).collect()
-    if bad:
-        details = "; ".join(f"{r['folder']}/{r['file_name']}: missing column '{r['missing_column']}'" for r in bad)
-        raise ValueError(f"feed file header incomplete: {details}")
+    place = F.struct("folder", "file_name", "missing_column")
+    bad = validate_feed_headers(files).agg(F.count("*").alias("n"), F.min(place).alias("first")).first()
+    if bad["n"]:
+        first = bad["first"]
+        raise ValueError(
+            f"feed file header incomplete: {first['folder']}/{first['file_name']} lacks the column '{first['missing_column']}'; "
+            f"{bad['n']} missing columns in all, which validate_feed_headers lists"
+        )

@@ -19,7 +19,7 @@ from beatline.operators import analytics as A
 
 def report_tables(ds: DataFrame) -> dict[str, DataFrame]:
     """Every table of the report, keyed by name; all lazy, all reading one shared count of the data."""
-    A.share_counts(ds)
+    ds = A.share_counts(ds)
     return {
         "chart_data": A.chart_data(ds),
         "insights": A.insights(ds),

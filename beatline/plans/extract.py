@@ -46,9 +46,10 @@ def reconcile_feeds(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     return reconcile(street, outcomes)
 
 
-def extract_to_csv(spark: SparkSession, tables: FeedTables, output_path: str, check_headers: bool = False) -> DataFrame:
-    """Build the dataset, save it as CSV in the new folder ``output_path`` and return the saved rows.
+def extract_to_csv(spark: SparkSession, tables: FeedTables, output_path: str, check_headers: bool = True) -> DataFrame:
+    """Build the dataset, save it as CSV under ``output_path``, replacing an earlier save, and return the saved rows.
 
+    A street or outcomes file whose header lacks a required column is an error, unless ``check_headers`` is off.
     Reading the saved folder back cuts the lineage: later analysis starts from
     the written files instead of recomputing the reconciliation.
     """

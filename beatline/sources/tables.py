@@ -26,15 +26,6 @@ class FeedTables:
     street: DataFrame
     outcomes: DataFrame
 
-    def only_files(self, keep: DataFrame) -> "FeedTables":
-        """Restrict to the files listed in ``keep`` (a frame with ``file_id``)."""
-        ids = keep.select("file_id")
-        return FeedTables(
-            files=self.files.join(ids, "file_id", "left_semi"),
-            street=self.street.join(ids, "file_id", "left_semi"),
-            outcomes=self.outcomes.join(ids, "file_id", "left_semi"),
-        )
-
     def without_files(self, drop: DataFrame) -> "FeedTables":
         """Leave out the files listed in ``drop`` (a frame with ``file_id``), e.g. quarantined ones."""
         ids = drop.select("file_id")

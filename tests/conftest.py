@@ -6,13 +6,13 @@ table folders (and the small ``odd`` copy with nulls and repeats).
 
 from __future__ import annotations
 
-import math
 import os
-from collections import Counter
+import sys
 
-import duckdb
 import pytest
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
 from beatline.session import build_session
 from golden_tree import build_tree
 
@@ -42,49 +42,3 @@ def data_root() -> str:
     if not root:
         pytest.fail("set TEST_DATA_DIR to the folder holding the sf0.001, sf0.01 and sf0.1 table folders")
     return root.rstrip("/")
-
-
-TABLES = ("feed_files", "street_records", "outcome_records", "stored_crimes", "structured_rows")
-
-
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the project's tables registered as views under their names."""
-    con = duckdb.connect()
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
-    return con
-
-
-def _canon(value):
-    if value is None:
-        return (0, "")
-    if isinstance(value, bool):
-        return (1, str(value))
-    if isinstance(value, float):
-        if math.isnan(value):
-            return (2, "nan")
-        return (3, repr(round(value, 9)))
-    if isinstance(value, int):
-        return (3, repr(round(float(value), 9)))
-    if isinstance(value, (list, tuple)):
-        return (4, repr([_canon(v) for v in value]))
-    return (5, str(value))
-
-
-def row_bag(rows) -> Counter:
-    """Rows as a multiset of canonical tuples: order-free, repeats counted, floats to nine places."""
-    return Counter(tuple(_canon(v) for v in row) for row in rows)
-
-
-def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
-    result = con.execute(sql)
-    expected_columns = [d[0] for d in result.description]
-    expected = row_bag(result.fetchall())
-    assert spark_df.columns == expected_columns
-    actual = row_bag(tuple(r) for r in spark_df.collect())
-    missing = expected - actual
-    extra = actual - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}"
-    )

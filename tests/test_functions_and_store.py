@@ -8,7 +8,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
-from conftest import row_bag
+from row_helpers import row_bag
 from pyspark.sql import functions as F
 
 from beatline.functions import coordinate_text, district_from_filename, exact_decimal_text, kind_from_filename
@@ -124,8 +124,8 @@ def test_stopped_load_resumes_to_the_same_store(spark):
     path = f"{work_dir(spark, 'resume')}/store"
     S.ensure_store(spark, path, seed=spark.createDataFrame(STORED, STORE_SCHEMA))
     batch = spark.createDataFrame(BATCH, STRUCTURED_SCHEMA)
-    S.load_store(spark, batch, path, slices=3, max_slices=1)
-    S.load_store(spark, batch, path, slices=3)
+    S.insert_new_crimes(batch, S.ensure_store(spark, path)).limit(1).write.mode("append").parquet(path)
+    S.load_store(spark, batch, path)
     assert row_bag(S.read_store(spark, path).collect()) == _expected_store()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import row_bag
+from row_helpers import row_bag
 from golden_tree import APR, EXPECTED, MAY
 
 from beatline.operators import analytics as A

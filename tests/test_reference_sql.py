@@ -9,7 +9,7 @@ are checked.
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duckdb_over
+from row_helpers import assert_same_rows, duckdb_over
 
 from beatline import jobs
 from beatline.operators import analytics_sql as AS
