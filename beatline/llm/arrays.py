@@ -13,7 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
+#: Encoding looks up each distinct word of a group once, so it gains from larger groups.
+ENCODING_CHARS = 2_000_000
 
 _POWERS = np.ones(1, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)

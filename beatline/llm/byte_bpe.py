@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beatline.llm.arrays import gather_runs, mix, offsets_of, span_hashes, text_groups
+from beatline.llm.arrays import ENCODING_CHARS, gather_runs, mix, offsets_of, span_hashes, text_groups
 from beatline.llm.pretokens import WordCache, code_points, ids_of_texts, split_texts
 
 
@@ -157,7 +157,7 @@ def encode_text(text: Column, rank_file: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(rank_file)
         for batch in batches:
-            parts = [coder.encode(group) for group in text_groups([x or "" for x in batch.to_pylist()])]
+            parts = [coder.encode(group) for group in text_groups([x or "" for x in batch.to_pylist()], ENCODING_CHARS)]
             ids = np.concatenate([p[0] for p in parts] or [np.zeros(0, np.uint32)])
             ends = offsets_of(np.concatenate([p[1] for p in parts] or [np.zeros(0, np.int64)]))
             yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))
