@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from beatline.llm.arrays import ENCODING_CHARS, gather_runs, mix, offsets_of, span_hashes, text_groups
-from beatline.llm.pretokens import WordCache, code_points, ids_of_texts, split_texts
+from beatline.llm.pretokens import Pretokens, WordCache, code_points, ids_of_texts, split_texts
 
 
 def read_rank_file(path: str) -> bytes:
@@ -118,14 +118,14 @@ class ByteBpe:
         self.token_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.token_offsets = offsets_of(np.fromiter(map(len, tokens), np.int64, len(tokens)))
 
-    def word_ids(self, words: list[str], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def word_ids(self, split: Pretokens) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct pre-tokens one after another, and the offsets of each one's ids."""
-        places = self.hash.places(hashes)
-        texts = np.empty(len(words), dtype=object)
-        texts[:] = words
+        places = self.hash.places(split.hashes)
+        texts = np.empty(len(places), dtype=object)
+        texts[:] = split.words()
         whole = (self.words[places] == texts) & (places >= 0)
-        merged, offsets = self.misses.ids(texts[~whole].tolist())
-        lengths = np.ones(len(words), dtype=np.int64)
+        merged, offsets = self.misses.ids(split, np.flatnonzero(~whole))
+        lengths = np.ones(len(places), dtype=np.int64)
         lengths[~whole] = np.diff(offsets)
         out_offsets = offsets_of(lengths)
         ids = np.empty(out_offsets[-1], dtype=np.uint32)
@@ -137,7 +137,7 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after another, and each text's number of ids."""
         split = split_texts(texts)
-        return ids_of_texts(split, *self.word_ids(split.words, split.hashes))
+        return ids_of_texts(split, *self.word_ids(split))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of runs of ids, one run after another, and the offsets of each run's bytes."""
@@ -150,6 +150,13 @@ def _coder(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
+def _encoded(coder: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    parts = [coder.encode(group) for group in text_groups([x or "" for x in texts.to_pylist()], ENCODING_CHARS)]
+    ids = np.concatenate([p[0] for p in parts] or [np.zeros(0, np.uint32)])
+    ends = offsets_of(np.concatenate([p[1] for p in parts] or [np.zeros(0, np.int64)]))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))
+
+
 def encode_text(text: Column, rank_file: bytes) -> Column:
     """The token ids (array of int) of a text column; special strings are ordinary text."""
 
@@ -157,10 +164,7 @@ def encode_text(text: Column, rank_file: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(rank_file)
         for batch in batches:
-            parts = [coder.encode(group) for group in text_groups([x or "" for x in batch.to_pylist()], ENCODING_CHARS)]
-            ids = np.concatenate([p[0] for p in parts] or [np.zeros(0, np.uint32)])
-            ends = offsets_of(np.concatenate([p[1] for p in parts] or [np.zeros(0, np.int64)]))
-            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))
+            yield _encoded(coder, batch)
 
     return encode(text)
 
@@ -172,13 +176,35 @@ def decode_ids(ids: Column, rank_file: bytes) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(rank_file)
         for batch in batches:
-            ends = offsets_of(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            data, cuts = coder.decode(batch.flatten().to_numpy(zero_copy_only=False).astype(np.int64), ends)
-            yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)])
+            yield pa.concat_arrays([_decoded(coder, batch.slice(i, ROWS)) for i in range(0, max(1, len(batch)), ROWS)])
 
     return decode(ids)
 
 
+#: Texts decoded at a time.
+ROWS = 256
+
+
+def _decoded(coder: ByteBpe, lists: pa.ListArray) -> pa.Array:
+    ends = offsets_of(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    data, cuts = coder.decode(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), ends)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)])
+
+
+def round_trip(text: Column, rank_file: bytes) -> Column:
+    """A struct of a text column's ``ids`` and the ``decoded`` bytes they stand for, from one Python worker per task."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(rank_file)
+        for batch in batches:
+            ids = _encoded(coder, batch)
+            decoded = [_decoded(coder, ids.slice(i, ROWS)) for i in range(0, max(1, len(ids)), ROWS)]
+            yield pa.StructArray.from_arrays([ids, pa.concat_arrays(decoded)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def default_vocabulary(name: str) -> str:
     """The path of a vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -38,16 +38,22 @@ def character_classes() -> np.ndarray:
 class Pretokens:
     """The pre-tokens of a group of texts.
 
-    ``words`` are the distinct ones with their ``hashes``; ``codes`` gives each
-    pre-token in turn by its place in ``words``; text i has those from
-    ``offsets[i]`` to ``offsets[i + 1]``.
+    Distinct ones have a place each, with their ``hashes``; ``codes`` gives each
+    pre-token in turn by its place; text i has those from ``offsets[i]`` to ``offsets[i + 1]``.
+    Different words share a 64-bit hash with a chance of about one in 10^19 per pair.
     """
 
-    words: list[str]
+    joined: str
+    starts: np.ndarray
+    ends: np.ndarray
     hashes: np.ndarray
     codes: np.ndarray
     offsets: np.ndarray
 
+    def words(self, places: np.ndarray | slice = slice(None)) -> list[str]:
+        """The distinct pre-tokens at these places."""
+        return [self.joined[a:b] for a, b in zip(self.starts[places].tolist(), self.ends[places].tolist())]
+
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -73,7 +79,8 @@ def split_texts(texts: list[str], spaced: bool = True, whole: np.ndarray | None
     n = len(points)
     bounds = offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)))
     if not n:
-        return Pretokens([], np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64))
+        none = np.zeros(0, np.int64)
+        return Pretokens("", none, none, none.astype(np.uint64), none, np.zeros(len(texts) + 1, np.int64))
     first = np.zeros(n + 1, dtype=bool)
     first[bounds] = True
     classes = character_classes()[points]
@@ -103,31 +110,30 @@ def split_texts(texts: list[str], spaced: bool = True, whole: np.ndarray | None
         starts, ends = starts[kept], ends[kept]
     hashes = span_hashes(points, starts, ends)
     codes, at = distinct(hashes)
-    words = [joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-    return Pretokens(words, hashes[at], codes, np.searchsorted(starts, bounds))
+    return Pretokens(joined, starts[at], ends[at], hashes[at], codes, np.searchsorted(starts, bounds))
 
 
 class WordCache:
-    """Ids of distinct pre-tokens, kept by a worker between batches and bounded in number.
+    """Ids of distinct pre-tokens by their hashes, kept by a worker between batches and bounded in number.
 
     ``encode`` turns a list of pre-tokens that are not yet known into their ids,
     each as the bytes of unsigned 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = 700_000):
         self.encode, self.size = encode, size
-        self.known: dict[str, bytes] = {}
+        self.known: dict[int, bytes] = {}
 
-    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words one after another, and the offsets of each word's ids."""
-        known = self.known
-        runs = list(map(known.get, words))
+    def ids(self, split: Pretokens, places: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the distinct pre-tokens at these places one after another, and the offsets of each one's ids."""
+        known, keys = self.known, split.hashes[places].tolist()
+        runs = list(map(known.get, keys))
         if new := [i for i, run in enumerate(runs) if run is None]:
-            encoded = self.encode([words[i] for i in new])
+            encoded = self.encode(split.words(np.arange(len(split.hashes))[places][new]))
             if len(known) + len(new) > self.size:
                 known.clear()
             for i, run in zip(new, encoded):
-                runs[i] = known[words[i]] = run
+                runs[i] = known[keys[i]] = run
         lengths = np.fromiter(map(len, runs), np.int64, len(runs)) // 4
         return np.frombuffer(b"".join(runs), dtype=np.uint32), offsets_of(lengths)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm.byte_bpe import decode_ids, default_vocabulary, encode_text, read_rank_file
+from beatline.llm.byte_bpe import default_vocabulary, read_rank_file, round_trip
 from beatline.llm.languages import identify, learn_profiles
 from beatline.llm.line_dedup import remove_boilerplate
 from beatline.llm.near_duplicates import near_duplicates
@@ -28,12 +28,12 @@ from beatline.session import work_dir
 def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of token ids, with digests of the ids and of the bytes they decode to."""
     ranks = read_rank_file(default_vocabulary("byte_bpe_multi_50k.tiktoken"))
-    encoded = documents(spark, data_dir).select("doc_id", encode_text(F.col("text"), ranks).alias("ids"))
+    encoded = documents(spark, data_dir).select("doc_id", round_trip(F.col("text"), ranks).alias("coded")).select("doc_id", "coded.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

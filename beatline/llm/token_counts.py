@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from beatline.llm.arrays import ENCODING_CHARS, offsets_of, span_hashes, text_groups
-from beatline.llm.pretokens import code_points, split_texts
+from beatline.llm.pretokens import Pretokens, code_points, split_texts
 from beatline.llm.tokenizer_file import SIGN_OF_BYTE, FileTokenizer
 
 WORD_END = "</w>"
@@ -51,17 +51,19 @@ class TokenCounter:
     def __init__(self, content: str, hashes: np.ndarray, lengths: np.ndarray, cache_size: int = 1_000_000):
         self.tokenizer = FileTokenizer(content, spaced=False)
         self.hashes, self.lengths, self.cache_size = hashes, lengths, cache_size
-        self.known: dict[str, int] = {}
+        self.known: dict[int, int] = {}
 
-    def _missed(self, words: list[str]) -> list[int]:
-        known = self.known
-        if new := [word for word in words if word not in known]:
+    def _missed(self, split: Pretokens, places: np.ndarray) -> list[int]:
+        """Lengths of the pre-tokens that the table lacks, by their hashes."""
+        known, keys = self.known, split.hashes[places].tolist()
+        lengths = list(map(known.get, keys))
+        if new := [i for i, length in enumerate(lengths) if length is None]:
             if len(known) + len(new) > self.cache_size:
                 known.clear()
-                new = words
-            encoded = self.tokenizer.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((word, len(e)) for word, e in zip(new, encoded))
-        return [known[word] for word in words]
+            encoded = self.tokenizer.tokenizer.encode_batch_fast(split.words(places[new]), add_special_tokens=False)
+            for i, tokens in zip(new, encoded):
+                lengths[i] = known[keys[i]] = len(tokens)
+        return lengths
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Each text's number of tokens."""
@@ -71,7 +73,7 @@ class TokenCounter:
         at = np.minimum(np.searchsorted(self.hashes, split.hashes), len(self.hashes) - 1)
         lengths = self.lengths[at].astype(np.int64)
         missed = np.flatnonzero(self.hashes[at] != split.hashes)
-        lengths[missed] = self._missed([split.words[i] for i in missed.tolist()])
+        lengths[missed] = self._missed(split, missed)
         ends = offsets_of(lengths[split.codes])[split.offsets]
         return np.diff(ends[offsets_of(counts)])
 

@@ -57,7 +57,7 @@ class FileTokenizer:
         """All texts' ids one after another, and each text's number of ids."""
         pieces, special, counts = self.pieces(texts)
         split = split_texts(pieces, self.spaced, special)
-        ids, lengths = ids_of_texts(split, *self.cache.ids(split.words))
+        ids, lengths = ids_of_texts(split, *self.cache.ids(split))
         return ids, np.add.reduceat(lengths, np.cumsum(counts) - counts) if len(texts) else lengths
 
 
