@@ -121,5 +121,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends[:-1]), pa.array(counts), texts], ["doc_id", "start", "n_tokens", "ids"]
                 )
 
-    blocks = spark.read.parquet(f"{path}/blocks").select("start", "doc_ids", "doc_tokens", "segments")
+    schema = f"start long, doc_ids array<long>, doc_tokens array<long>, segments {SEGMENTS}, part int"
+    blocks = spark.read.schema(schema).parquet(f"{path}/blocks").select("start", "doc_ids", "doc_tokens", "segments")
     return blocks.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
