@@ -8,10 +8,12 @@ longer text forms a group of its own), which bounds a worker's memory.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 GROUP_CHARS = 500_000
 #: Encoding looks up each distinct word of a group once, so it gains from larger groups.
@@ -33,6 +35,14 @@ def text_groups(texts: list[str], size: int = GROUP_CHARS) -> Iterator[list[str]
         chars += len(text)
     if group:
         yield group
+    _give_back_memory()
+
+
+def _give_back_memory() -> None:
+    """Return freed memory to the system: workers outlive their tasks and share their executor's memory."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

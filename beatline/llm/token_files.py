@@ -38,7 +38,7 @@ def _with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
 
-def token_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def token_blocks(documents: DataFrame, tokenizer: str, end_id: int, cached_words: int = 250_000) -> DataFrame:
     """The documents' ids in blocks of whole documents, each part in the order of its rows (see ``BLOCKS``).
 
     ``documents`` has the columns doc_id and text. A null text has the end id alone.
@@ -55,7 +55,7 @@ def token_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame
         return pa.RecordBatch.from_arrays([pa.array([row[n]], kinds.get(n, pa.list_(pa.int64()))) for n in names], names)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, part, start, number = byte_level_tokenizer(content.value), TaskContext.get().partitionId(), 0, 0
+        coder, part, start, number = byte_level_tokenizer(content.value, cached_words), TaskContext.get().partitionId(), 0, 0
         last, total = None, np.zeros(0, dtype=np.int64)
         for batch in batches:
             doc_ids, row = batch.column("doc_id").to_pylist(), 0
@@ -90,7 +90,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """Encode all documents (doc_id, text) in ascending order of doc_id, null first, and write them to a new folder."""
     spark = documents.sparkSession
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = written(token_blocks(ordered, tokenizer, end_id), "token-blocks")
+    blocks = written(token_blocks(ordered, tokenizer, end_id, cached_words=700_000), "token-blocks")
     count_ids(blocks).coalesce(1).write.parquet(f"{path}/frequencies")
     table = spark.sparkContext.broadcast(_frequency_table(spark.read.parquet(f"{path}/frequencies")))
 

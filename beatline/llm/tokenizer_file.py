@@ -62,9 +62,11 @@ class FileTokenizer:
 
 
 @functools.lru_cache(maxsize=4)
-def byte_level_tokenizer(content: str) -> FileTokenizer:
+def byte_level_tokenizer(content: str, cached_words: int) -> FileTokenizer:
     """The tokenizer of a byte-level BPE file; a worker reads it once."""
-    return FileTokenizer(content, spaced=True)
+    tokenizer = FileTokenizer(content, spaced=True)
+    tokenizer.cache.size = cached_words
+    return tokenizer
 
 
 def read_tokenizer_file(path: str) -> str:
