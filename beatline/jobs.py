@@ -394,7 +394,7 @@ def incremental_extract_new_uploads(spark: SparkSession, data_dir: str, cutoff=N
 
     ``cutoff`` (a datetime) defaults to the midpoint of the earliest and latest
     upload times. The second refresh reads only the later files' rows and
-    recomputes only the folder buckets they touch; its result equals a full
+    recomputes only the folders they are in; its result equals a full
     extract over all files. A third refresh finds no new files and changes
     nothing.
     """

@@ -9,7 +9,7 @@ result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -48,12 +48,11 @@ def cross_folder_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     pair = ["crimeID", "districtName"]
     rows = _id_rows(street, outcomes, pair + ["sourceDir"])
     per_folder = rows.groupBy(*pair, "sourceDir").agg(F.sum("s").alias("s"), F.sum("o").alias("o"))
-    street_folders = per_folder.where(F.col("s") > 0).groupBy(*pair).agg(
-        F.count(F.lit(1)).cast("bigint").alias("street_folders")
-    )
-    orphaned = per_folder.where((F.col("o") > 0) & (F.col("s") == 0))
-    return orphaned.join(street_folders, pair, "inner").select(
-        "crimeID", "districtName", "sourceDir", F.col("o").cast("bigint").alias("outcome_rows"), "street_folders"
+    # An incident has one row per folder here, so the window stays small.
+    street_folders = F.sum(F.when(F.col("s") > 0, 1).otherwise(0)).over(Window.partitionBy(*pair))
+    counted = per_folder.withColumn("street_folders", street_folders)
+    return counted.where("o > 0 and s = 0 and street_folders > 0").select(
+        *pair, "sourceDir", F.col("o").cast("bigint").alias("outcome_rows"), F.col("street_folders").cast("bigint").alias("street_folders")
     )
 
 

@@ -4,16 +4,14 @@ Inputs are projected feeds: street rows (sourceDir, crimeID, districtName,
 latitude, longitude, crimeType, lastOutcome) and outcome rows (the same
 without crimeType). The plan:
 
-1. Rows *with* an incident id go through one full outer equi-join on
-   (sourceDir, districtName, crimeID, latitude, longitude), null matching
-   null. Each feed is first reduced to its distinct values per key, so
-   repeated lines never multiply in the join. A group holding one feed only
-   finds no partner, so unpaired groups pass through the same join with no
-   branch.
-2. Rows *without* an id are kept only where their group is unpaired; they
-   never enter the join, where rows sharing a map point would fan out only to
-   be dropped.
-3. Both parts are stacked and made distinct over the six output columns.
+1. Rows without an incident id are kept only where their group is unpaired.
+2. All rows left go through one full outer equi-join on (sourceDir,
+   districtName, crimeID, latitude, longitude), null coordinates matching.
+   Each feed is first reduced to its distinct values per key, so repeated
+   lines never multiply in the join. A group holding one feed only finds no
+   partner, and neither does a row without an id, so these pass through the
+   same join with no branch, and each feed is read once.
+3. The result is made distinct over the six output columns.
 """
 
 from __future__ import annotations
@@ -144,7 +142,7 @@ def matched_distinct(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     (crimeType, lastOutcome) or (lastOutcome) values, so repeated lines and a
     key holding a large share of the rows reach the join as one small set.
     The join then pairs those sets; its keys are the aggregation's keys, so
-    it needs no further shuffle. Inputs have non-null crimeID.
+    it needs no further shuffle. A null crimeID matches nothing.
     """
     s = _values_per_key(street, ("crimeType", "lastOutcome"), "s")
     o = _values_per_key(outcomes, ("lastOutcome",), "o")
@@ -171,11 +169,8 @@ def reconciled_rows(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     received new files. Repeats may remain; the result is meant to be made
     distinct.
     """
-    with_id = F.col("crimeID").isNotNull()
-    columns = ("sourceDir",) + STRUCTURED_COLUMNS
-    joined = matched_distinct(street.where(with_id), outcomes.where(with_id))
-    idless = union_feeds_by_name(street, outcomes).where(~with_id & ~F.col("paired"))
-    return joined.select(*columns).unionByName(idless.select(*columns))
+    kept = F.col("crimeID").isNotNull() | ~F.col("paired")
+    return matched_distinct(street.where(kept), outcomes.where(kept)).select("sourceDir", *STRUCTURED_COLUMNS)
 
 
 def reconcile(street: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -93,3 +93,9 @@ FEED_FILES_SCHEMA = T.StructType(
         T.StructField("modified_at", T.TimestampType()),
     ]
 )
+
+# Rows of the record tables, keyed by the file they come from.
+STREET_RECORDS_SCHEMA, OUTCOME_RECORDS_SCHEMA = (
+    T.StructType([T.StructField("file_id", T.LongType()), *(T.StructField(c, T.StringType()) for c in columns)])
+    for columns in (STREET_RECORD_COLUMNS, OUTCOME_RECORD_COLUMNS)
+)

@@ -8,6 +8,7 @@ session names none, as in local runs and tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -38,7 +39,7 @@ def build_session(master: str | None = None, app_name: str = "beatline", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; a fresh local one only when none is set."""
+    """The shared checkpoint folder of the session; a fresh local one only when none is set and Spark runs on this machine alone."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         if not spark.sparkContext.getCheckpointDir():
@@ -47,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     root = tempfile.mkdtemp(prefix="beatline-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)

@@ -71,3 +71,12 @@ def test_incremental_replay_of_a_run_is_idempotent(spark, tree):
     # A second refresh numbered like the first (a replayed batch) finds nothing new.
     extract.refresh(tree, run=0)
     assert row_bag(extract.dataset().collect()) == row_bag(EXPECTED)
+
+
+def test_incremental_refresh_recomputes_only_the_folders_that_got_files(spark, tree):
+    extract = IncrementalExtract(spark, work_dir(spark, "golden_folders"), buckets=1)
+    extract.refresh(FeedTables(tree.files.where("file_id != 6"), tree.street, tree.outcomes))
+    extract.refresh(tree)
+    written = spark.read.parquet(extract.output_path).select("run", "sourceDir").distinct().collect()
+    assert sorted(map(tuple, written)) == [(0, APR), (1, MAY)]
+    assert row_bag(extract.dataset().collect()) == row_bag(EXPECTED)
