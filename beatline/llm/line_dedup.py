@@ -5,6 +5,11 @@ is built for each line's hash, and sketches merge as they are aggregated, so
 a line on every page costs one small sketch per task. Lines whose estimate
 lies near the threshold are then counted exactly.
 
+A text that was copied to many sites spreads its lines as boilerplate does, but
+its copies hold little else. So the sites of a widespread line are counted once
+more, over the documents that have mostly other text. Copies stay whole, to be
+found as copies, and lose only the lines that other documents have too.
+
 Lines compare without the white space around them. Lines of white space alone
 are never boilerplate. A document keeps its other lines as they are.
 """
@@ -21,24 +26,47 @@ SKETCH_BITS = 8
 STANDARD_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
+def trimmed(line: Column) -> Column:
+    return F.regexp_replace(line, r"^\s+|\s+$", "")
+
+
 def line_key(line: Column) -> Column:
-    return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
+    return F.xxhash64(trimmed(line))
 
 
-def boilerplate_lines(lines: DataFrame, least_sites: int) -> DataFrame:
-    """Keys of the lines that occur on ``least_sites`` distinct sites or more; ``lines`` has the columns key and site.
+def document_lines(documents: DataFrame, site: str) -> DataFrame:
+    """Each document's distinct lines that are not blank.
 
-    A null site is one site like any other.
+    Columns: row (a number for the document's row), doc_id, site (a null one is a site like any
+    other), key, length, and total, the length of all the row's distinct lines.
     """
-    site = F.coalesce("site", F.lit("\0"))
-    sketched = lines.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg(site, F.lit(SKETCH_BITS))).alias("sites"))
+    lines = F.array_distinct(F.transform(F.split("text", "\n"), trimmed))
+    site = F.coalesce(F.col(site).cast("string"), F.lit("\0")).alias("site")
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", site, lines.alias("lines"))
+    each = rows.select("row", "doc_id", "site", F.length(F.array_join("lines", "")).alias("total"), F.explode("lines").alias("line"))
+    return each.where("line != ''").select("row", "doc_id", "site", F.xxhash64("line").alias("key"), F.length("line").alias("length"), "total")
+
+
+def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
+    """Keys of the lines that occur on ``least_sites`` distinct sites or more; ``lines`` has the columns key and site."""
+    sketched = lines.groupBy("key").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
     sure, possible = least_sites * (1 + 4 * STANDARD_ERROR), least_sites * (1 - 4 * STANDARD_ERROR)
     spread = written(sketched.where(F.col("sites") >= possible), "line-spread")
     near = lines.join(spread.where(F.col("sites") <= sure), "key", "left_semi")
-    exact = near.select("key", site.alias("site")).distinct().groupBy("key").agg(F.count("*").alias("sites"))
+    exact = near.select("key", "site").distinct().groupBy("key").agg(F.count("*").alias("sites"))
     return spread.where(F.col("sites") > sure).select("key").union(exact.where(F.col("sites") >= least_sites).select("key"))
 
 
+def boilerplate_lines(found: DataFrame, least_sites: int) -> DataFrame:
+    """Keys of the lines that ``least_sites`` sites or more have in documents of mostly other text.
+
+    ``found`` holds the widespread lines, with the columns of ``document_lines``.
+    """
+    copies = found.groupBy("row").agg(F.sum("length").alias("shared"), F.max("total").alias("total")).where("2 * shared > total")
+    carried = found.join(copies, "row", "left_anti").groupBy("key", "site").agg(F.count("*").alias("n"))
+    return carried.groupBy("key").agg(F.count("*").alias("sites")).where(F.col("sites") >= least_sites).select("key")
+
+
 def remove_boilerplate(documents: DataFrame, least_sites: int = 10, site: str = "source", removed: str | None = None) -> DataFrame:
     """The documents with boilerplate lines cut out of ``text``; all columns stay, in their order.
 
@@ -46,11 +74,11 @@ def remove_boilerplate(documents: DataFrame, least_sites: int = 10, site: str =
     column for the number of lines cut. A null text stays null; a text of boilerplate alone
     becomes empty. Rows that share a doc_id are each cleaned by their own text.
     """
-    line = F.explode(F.split("text", "\n"))
-    lines = documents.select("doc_id", F.col(site).alias("site"), line.alias("line")).where(r"line rlike '\\S'")
-    lines = written(lines.select("doc_id", "site", line_key(F.col("line")).alias("key")), "document-lines")
-    common = written(boilerplate_lines(lines, least_sites), "boilerplate-lines")
-    cut = lines.join(common, "key", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("key").alias("keys"))
+    lines = written(document_lines(documents, site), "document-lines")
+    widespread = written(widespread_lines(lines, least_sites), "widespread-lines")
+    found = written(lines.join(widespread, "key", "left_semi"), "widespread-lines-found")
+    common = written(boilerplate_lines(found, least_sites), "boilerplate-lines")
+    cut = found.join(common, "key", "left_semi").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("key").alias("keys"))
 
     row = documents.select("doc_id", F.struct("*").alias("row"), F.split("text", "\n").alias("lines"))
     joined = row.join(cut, row["doc_id"].eqNullSafe(cut["id"]), "left")

@@ -72,6 +72,17 @@ def test_boilerplate_is_cut_by_distinct_sites(spark):
     assert found[11]["text"] == "own line 11\n" and found[12]["text"] is None and found[13]["text"] == "" and found[14]["text"] == ""
 
 
+def test_a_text_copied_to_many_sites_is_kept_once_and_whole(spark):
+    article = "\n".join(" ".join(_words(line, 12)) for line in range(10))
+    edited = article + "\nadded on one site"
+    texts = [f"{article}\nMenu" for _ in range(12)] + [edited] + [f"Menu\n{' '.join(_words(100 + i, 30))}" for i in range(12)]
+    docs = _documents(spark, texts, sources={i: f"s{i % 13}" for i in range(25)})
+    cleaned = stages.cut_boilerplate(docs)
+    found = {r["doc_id"]: r["text"] for r in cleaned.collect()}
+    assert all(found[i] == article for i in range(12)) and found[12] == edited and found[13] == texts[13][5:]
+    assert sorted(r["doc_id"] for r in stages.keep_one_of_each(cleaned).collect()) == [0, *range(13, 25)]
+
+
 def test_quality_counts_and_outliers(spark):
     plain = [" ".join(_words(i, 60)).capitalize() + "." for i in range(80)]
     odd = [" ".join(w + "$$$" for w in _words(99, 60)), "a b c d e " * 8, "too short", None, "", "x\nx\n \n\nx #"]
