@@ -83,6 +83,13 @@ def test_a_text_copied_to_many_sites_is_kept_once_and_whole(spark):
     assert sorted(r["doc_id"] for r in stages.keep_one_of_each(cleaned).collect()) == [0, *range(13, 25)]
 
 
+def test_lines_that_repeat_by_chance_are_no_boilerplate(spark):
+    texts = [f"{' '.join(_words(i, 12))}\n" + {0: "And.", 1: "Menu", 2: "Menu", 3: "All rights reserved."}.get(i // 10 % 150, "") for i in range(1500)]
+    docs = _documents(spark, texts, sources={i: f"s{i % 10}" for i in range(1500)})
+    cut = {r["doc_id"] for r in remove_boilerplate(docs, removed="cut").where("cut > 0").collect()}
+    assert cut == set(range(10, 40))
+
+
 def test_quality_counts_and_outliers(spark):
     plain = [" ".join(_words(i, 60)).capitalize() + "." for i in range(80)]
     odd = [" ".join(w + "$$$" for w in _words(99, 60)), "a b c d e " * 8, "too short", None, "", "x\nx\n \n\nx #"]
