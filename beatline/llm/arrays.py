@@ -80,8 +80,8 @@ def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         return np.zeros(0, dtype=np.uint64)
     at = np.arange(starts[0], len(units), dtype=np.int64)
     at -= np.repeat(starts, np.diff(np.append(starts, len(units))))
-    values = _powers(int(at.max()) + 1)[at]
-    values *= units[starts[0] :].astype(np.uint64) + np.uint64(1)
+    # A plain polynomial modulo 2^64 takes some regular words for one; mixing each term prevents that.
+    values = mix(_powers(int(at.max()) + 1)[at] + units[starts[0] :].astype(np.uint64))
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values, out=sums[1:])
     # Sums wrap around at 2^64, and so do their differences: each is the sum over one span.

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from beatline.llm import range_coding
 from beatline.llm.byte_bpe import ByteBpe, decode_ids, default_vocabulary, encode_text, merge_bytes, read_rank_file
 from beatline.llm.packing import pack
+from beatline.llm.pretokens import split_texts
 from beatline.llm.token_counts import count_tokens
 from beatline.llm.token_files import read_token_files, write_token_files
 from beatline.llm.tokenizer_file import read_tokenizer_file
@@ -37,6 +38,19 @@ def test_byte_bpe_equals_the_library_and_round_trips(spark, docs):
     assert docs.limit(0).select(encode_text(F.col("text"), ranks)).collect() == []
 
 
+def test_regular_words_of_one_length_are_told_apart():
+    signs = "a"
+    while len(signs) < 1024:
+        signs += signs.translate(str.maketrans("ab", "ba"))
+    texts = [signs, signs.translate(str.maketrans("ab", "ba"))]
+    ranks = read_rank_file(default_vocabulary("byte_bpe_multi_50k.tiktoken"))
+    coder = ByteBpe(ranks)
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
+    ids, lengths = coder.encode(texts)
+    assert ids.tolist() == library.encode_ordinary(texts[0]) + library.encode_ordinary(texts[1]) and len(lengths) == 2
+    assert len(set(split_texts(texts).hashes.tolist())) == 2
+
+
 def test_merging_joins_the_lowest_rank_first_and_ties_from_the_left():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3, b"aaa": 4}
     assert merge_bytes(b"aaab", ranks) == [2, 3]
