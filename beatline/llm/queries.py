@@ -20,6 +20,7 @@ from beatline.llm.tables import documents, written
 from beatline.llm.token_counts import count_tokens
 from beatline.llm.token_files import read_token_files, write_token_files
 from beatline.llm.tokenizer_file import read_tokenizer_file
+from beatline.llm.toxicity import learn, score
 from beatline.llm.url_filters import judge_urls
 from beatline.llm.vector_search import top_vectors
 from beatline.session import work_dir
@@ -113,3 +114,13 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates by three-word shingles with a similarity of 0.85 or more."""
     return near_duplicates(documents(spark, data_dir), size=3, per_cent=85)
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from four fifths of the labelled documents; the rest is held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    classifier = learn(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text"), classifier).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
