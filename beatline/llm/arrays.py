@@ -9,6 +9,7 @@ longer text forms a group of its own), which bounds a worker's memory.
 from __future__ import annotations
 
 import ctypes
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,15 @@ def text_groups(texts: list[str], size: int = GROUP_CHARS) -> Iterator[list[str]
     _give_back_memory()
 
 
+def text_parts(text: str, cut: re.Pattern, size: int = GROUP_CHARS) -> Iterator[str]:
+    """A long text in parts, each cut where ``cut`` first matches after ``size`` characters; nothing is lost between them."""
+    start = 0
+    while len(text) - start > size and (found := cut.search(text, start + size)):
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]
+
+
 def _give_back_memory() -> None:
     """Return freed memory to the system: workers outlive their tasks and share their executor's memory."""
     pa.default_memory_pool().release_unused()

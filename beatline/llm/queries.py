@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.llm.byte_bpe import default_vocabulary, read_rank_file, round_trip
+from beatline.llm.collocations import mine_collocations
 from beatline.llm.languages import identify, learn_profiles
 from beatline.llm.line_dedup import remove_boilerplate
 from beatline.llm.near_duplicates import near_duplicates
@@ -124,3 +125,8 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = learn(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text"), classifier).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def mine_document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best collocations over all documents."""
+    return mine_collocations(documents(spark, data_dir))

@@ -149,7 +149,9 @@ def _gradients(network: Network, words: Words, labels: np.ndarray) -> list[np.nd
     pooled = _both(pool(highest, bounds, np.maximum), pool(highest, bounds, np.add), np.diff(bounds))
     slope = _logistic(network.sum(pooled)) - labels
     slope /= len(labels)
-    into = slope[owner][:, None, None] * (network.weights[0] * (highest == pooled[owner, 0]) + network.weights[1] / np.diff(bounds)[owner][:, None, None])
+    leads = (highest == pooled[owner, 0]).astype(np.float32)
+    leads /= pool(leads, bounds, np.add)[owner]  # equal stretches share the maximum's slope
+    into = slope[owner][:, None, None] * (network.weights[0] * leads + network.weights[1] / np.diff(bounds)[owner][:, None, None])
     into = np.where(highest > 0, into, 0).astype(np.float32)
     size = len(TAPS) * FILTERS
     by_word = np.zeros(len(vectors) * size)
