@@ -24,10 +24,10 @@ from beatline.plans.analysis import report_as_one_frame, report_tables
 from beatline.plans.extract import build_structured, extract_to_csv
 from beatline.plans.incremental import IncrementalExtract
 from beatline.session import work_dir
+from beatline.sources import csv_tree as CT
 from beatline.sources import database as DB
 from beatline.sources import store as S
 from beatline.sources.csv_files import read_structured_csv, write_structured_csv
-from beatline.sources.csv_tree import read_csv_tree
 from beatline.sources.tables import FeedTables, read_feed_tables, read_stored_crimes, read_structured_rows, read_table
 
 
@@ -440,5 +440,10 @@ def crime_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of a tree of raw street and outcomes CSV files, both feeds stacked by column name."""
-    tree = read_csv_tree(read_table(spark, data_dir, "csv_files"))
-    return tree.street.unionByName(tree.outcomes, allowMissingColumns=True)
+    return CT.scan_csv_tree(read_table(spark, data_dir, "csv_files"))
+
+
+def extract_csv_tree(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The structured dataset of a tree of raw CSV files: those of the folder ``root``, else those of the table ``csv_files``."""
+    files = CT.read_file_tree(spark, root) if root else read_table(spark, data_dir, "csv_files")
+    return extract_to_csv(spark, CT.read_csv_tree(files), work_dir(spark, "extract_csv_tree"))

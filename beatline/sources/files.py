@@ -16,6 +16,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without the file system's own name."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.makeQualified(hadoop_path).toUri().getPath()
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly in ``path``; none when it does not exist."""
     fs, hadoop_path = _file_system(spark, path)

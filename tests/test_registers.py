@@ -1,4 +1,4 @@
-"""Registers, CSV trees and repeated runs, on rows made up for the test."""
+"""Registers and repeated runs, on rows made up for the test."""
 
 from beatline import jobs
 from beatline.functions import coordinate_text
@@ -7,27 +7,12 @@ from beatline.operators import registers as G
 from beatline.schema import STORE_COLUMNS, STRUCTURED_SCHEMA
 from beatline.sources import store as S
 from beatline.sources.csv_files import read_structured_csv, write_structured_csv
-from beatline.sources.csv_tree import read_csv_tree
 
 
 def _dataset(spark, rows):
     return spark.createDataFrame(rows, STRUCTURED_SCHEMA)
 
 
-def test_csv_fields_are_bound_by_each_files_header(spark):
-    files = [
-        ("t/a b/2021-04-x-street.csv", 'Crime ID,Month,,Location\r\n1,2021-04,z,"On, ""A""\nroad\\"\r\n\r\n,2021-05,, NA \r\n'),
-        ("2021-04-x-outcomes.csv", "Outcome type,Crime ID\nFined,1"),
-        ("t/notes.txt", "Crime ID\n1\n"),
-        ("t/2021-05-x-street.csv", "Crime ID,Month\n"),
-    ]
-    tree = read_csv_tree(spark.createDataFrame(files, "path string, content string"))
-    street = [(r["folder"], r["crime_id"], r["month"], r["location"], r["context"]) for r in tree.street.collect()]
-    assert sorted(street, key=str) == sorted([("t/a b", "1", "2021-04", 'On, "A"\nroad\\', None), ("t/a b", None, "2021-05", " NA ", None)], key=str)
-    assert [(r["folder"], r["crime_id"], r["outcome_type"]) for r in tree.outcomes.collect()] == [("", "1", "Fined")]
-    assert {r["file_name"]: r["header"] for r in tree.files.collect()}["notes.txt"] is None
-
-
 def test_map_points_and_shares(spark):
     ds = _dataset(spark, [("1", "a", 0.0, 1.5, "B", None), ("2", "a", -0.0, 1.5, "A", "x"), ("3", "a", 0.0, 1.5, None, "x"), ("4", "a", None, 1.5, "A", "x")])
     assert [tuple(r) for r in G.crime_map_points(ds).collect()] == [(0.0, 1.5, 3, "A")]
@@ -45,7 +30,6 @@ def test_feed_registers_keep_their_totals(spark, data_root):
     assert register.count() == ids.where("crimeID is not null").distinct().count() == register.select("crimeID").distinct().count()
     stale = jobs.stale_statuses(spark, data_dir)
     assert stale.count() == stale.select("crimeID", "districtName", "status").distinct().count()
-    assert jobs.scan_csv_tree(spark, data_dir).count() > 0
 
 
 def test_changed_data_is_counted_anew_and_replaces_the_saved_dataset(spark, tmp_path):
