@@ -173,6 +173,14 @@ def extract_and_load_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.load_store(spark, ds, store_path).store
 
 
+def extract_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the feeds and load them into the store; per district, the rows offered and what became of them."""
+    folder = work_dir(spark, "extract_load_report")
+    ds = extract_to_csv(spark, read_feed_tables(spark, data_dir), f"{folder}/structured")
+    S.ensure_store(spark, f"{folder}/store", seed=read_stored_crimes(spark, data_dir))
+    return S.load_and_report(spark, ds, f"{folder}/store")[1]
+
+
 def extract_mode_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files to saved CSV, keyed store load, both chart series, the findings and the per-district tables."""
     folder = work_dir(spark, "extract_mode_run")

@@ -49,6 +49,17 @@ LOAD_SUMMARY_SQL = query(
 FROM ds""",
 )
 
+EXTRACT_LOAD_REPORT_SQL = query(
+    EXTRACTED_CTES, _NEW_ROWS,
+    """entered AS (SELECT districtName, count(*) AS n FROM picked GROUP BY districtName)""",
+    select="""SELECT ds.districtName, count(*)::BIGINT AS offered,
+       count(*) FILTER (WHERE crimeID IS NULL)::BIGINT AS null_key,
+       count(*) FILTER (WHERE crimeID IN (SELECT crime_id FROM stored_crimes))::BIGINT AS existing,
+       coalesce(any_value(entered.n), 0)::BIGINT AS inserted,
+       (count(*) FILTER (WHERE crimeID NOT IN (SELECT crime_id FROM stored_crimes)) - coalesce(any_value(entered.n), 0))::BIGINT AS duplicate
+FROM ds LEFT JOIN entered ON ds.districtName IS NOT DISTINCT FROM entered.districtName GROUP BY ds.districtName""",
+)
+
 SELECT_ALL_STORED_SQL = f"SELECT {_STORE_COLUMNS} FROM stored_crimes"
 
 ENSURE_STORE_SCHEMA_SQL = SELECT_ALL_STORED_SQL

@@ -69,6 +69,7 @@ CASES = {
     "load_crime_store": (jobs.load_crime_store, SS.LOAD_CRIME_STORE_SQL),
     "resume_interrupted_load": (jobs.resume_interrupted_load, SS.LOAD_CRIME_STORE_SQL),
     "load_crimes_to_database": (jobs.load_crimes_to_database, SS.LOAD_CRIME_STORE_SQL),
+    "extract_load_report": (jobs.extract_load_report, SS.EXTRACT_LOAD_REPORT_SQL),
     "load_summary": (jobs.load_summary, SS.LOAD_SUMMARY_SQL),
     "select_all_stored": (jobs.select_all_stored, SS.SELECT_ALL_STORED_SQL),
     "ensure_store_schema": (jobs.ensure_store_schema, SS.ENSURE_STORE_SCHEMA_SQL),
@@ -87,7 +88,7 @@ def tables(request, data_root):
 def test_job_matches_reference_sql(spark, tables, name):
     data_dir, con = tables
     job, sql = CASES[name]
-    if name == "extract_structured_dataset" and data_dir.endswith("/odd"):
+    if name in ("extract_structured_dataset", "extract_load_report") and data_dir.endswith("/odd"):
         with pytest.raises(ValueError, match="lacks the column"):  # some files there have no header
             job(spark, data_dir)
         return

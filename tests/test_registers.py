@@ -46,6 +46,22 @@ def test_a_store_whose_first_write_stopped_is_completed(spark, tmp_path):
         assert S.ensure_store(spark, str(tmp_path / "store"), seed).count() == 1
 
 
+def test_a_load_reports_what_became_of_each_districts_rows(spark, tmp_path):
+    path = str(tmp_path / "store")
+    S.ensure_store(spark, path, spark.createDataFrame([("1", "a")], "crime_id string, district_name string"))
+    rows = [("1", "a", "B"), ("2", "a", "B"), ("2", "a", "B"), ("2", "b", "A"), ("3", "b", None), (None, "b", "A"), (None, "b", "A"), ("4", None, "A")]
+    batch = _dataset(spark, [(i, d, 1.0, 2.0, t, None) for i, d, t in rows])
+    store, report = S.load_and_report(spark, batch, path)
+    # Id 2 enters with its row of district b, whose type comes first.
+    expected = [("a", 3, 0, 1, 0, 2), ("b", 4, 2, 0, 2, 0), (None, 1, 0, 0, 1, 0)]
+    assert sorted(map(tuple, report.collect()), key=str) == sorted(expected, key=str)
+    assert sorted((r.crime_id, r.district_name) for r in store.collect()) == sorted([("1", "a"), ("2", "b"), ("3", "b"), ("4", None)])
+    store, replayed = S.load_and_report(spark, batch, path)
+    assert store.count() == 4 and sum(r.inserted for r in replayed.collect()) == 0
+    result = S.load_store(spark, batch.where("crimeID is null"), path)
+    assert (result.inserted, result.skipped) == (0, 2)
+
+
 def test_coordinate_text_of_large_and_small_values(spark):
     values = [0.0, -0.000123, 52.0, 1e30, -1e-12, float("inf")]
     texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(coordinate_text("v")).collect()]
