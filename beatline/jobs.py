@@ -20,6 +20,8 @@ from beatline.operators import diagnostics as D
 from beatline.operators import feeds as FD
 from beatline.operators import reconcile as R
 from beatline.operators import registers as G
+from beatline.operators import status_history as H
+from beatline.operators import trends as T
 from beatline.plans.analysis import report_as_one_frame, report_tables
 from beatline.plans.extract import build_structured, extract_to_csv
 from beatline.plans.incremental import IncrementalExtract
@@ -438,6 +440,22 @@ def stale_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.stale_statuses(tables, build_structured(tables))
 
 
+def incident_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.incident_status_history(read_feed_tables(spark, data_dir))
+
+
+def statuses_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.statuses_over_time(H.incident_status_history(read_feed_tables(spark, data_dir)))
+
+
+def crime_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.crime_subtotals(FD.scan_street_feed(read_feed_tables(spark, data_dir)))
+
+
+def unusual_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.unusual_months(monthly_counts_by_district(spark, data_dir))
+
+
 def outcomes_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.outcomes_by_crime_type(_ds(spark, data_dir))
 

@@ -23,9 +23,9 @@ def monthly_counts_by_district(street: DataFrame) -> DataFrame:
     )
 
 
-def _months(month: Column) -> Column:
-    """'yyyy-mm' as a number of months."""
-    return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+def months(month: Column) -> Column:
+    """'yyyy-mm' as a number of months; null for other text."""
+    return F.substring(month, 1, 4).try_cast("int") * 12 + F.substring(month, 6, 2).try_cast("int")
 
 
 def outcome_filing_lag(street: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def outcome_filing_lag(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     incident = in_folder.groupBy(*key).agg(F.min("month").alias("incident_month"))
     filed = outcomes.where(null_if_missing("crime_id").isNotNull()).groupBy(*key, "folder", "month").agg(F.count("*").alias("n"))
     matched = filed.join(incident, key, "left").join(in_folder.select(*key, "folder", F.lit(True).alias("met")), [*key, "folder"], "left")
-    lag = (_months(F.col("month")) - _months(F.col("incident_month"))).alias("lag_months")
+    lag = (months(F.col("month")) - months(F.col("incident_month"))).alias("lag_months")
     return matched.groupBy("districtName", lag).agg(
         F.sum("n").alias("outcome_rows"), F.sum(F.when(F.col("met"), 0).otherwise(F.col("n"))).alias("missed_rows")
     )

@@ -14,6 +14,7 @@ from row_helpers import assert_same_rows, duckdb_over
 from beatline import jobs
 from beatline.operators import analytics_sql as AS
 from beatline.operators import feeds_sql as FS
+from beatline.operators import history_sql as HS
 from beatline.sources import store_sql as SS
 
 CASES = {
@@ -69,6 +70,10 @@ CASES = {
     "load_crime_store": (jobs.load_crime_store, SS.LOAD_CRIME_STORE_SQL),
     "resume_interrupted_load": (jobs.resume_interrupted_load, SS.LOAD_CRIME_STORE_SQL),
     "load_crimes_to_database": (jobs.load_crimes_to_database, SS.LOAD_CRIME_STORE_SQL),
+    "incident_status_history": (jobs.incident_status_history, HS.INCIDENT_STATUS_HISTORY_SQL),
+    "statuses_over_time": (jobs.statuses_over_time, HS.STATUSES_OVER_TIME_SQL),
+    "crime_subtotals": (jobs.crime_subtotals, HS.CRIME_SUBTOTALS_SQL),
+    "unusual_months": (jobs.unusual_months, HS.UNUSUAL_MONTHS_SQL),
     "extract_load_report": (jobs.extract_load_report, SS.EXTRACT_LOAD_REPORT_SQL),
     "load_summary": (jobs.load_summary, SS.LOAD_SUMMARY_SQL),
     "select_all_stored": (jobs.select_all_stored, SS.SELECT_ALL_STORED_SQL),
