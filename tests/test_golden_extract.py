@@ -80,3 +80,28 @@ def test_incremental_refresh_recomputes_only_the_folders_that_got_files(spark, t
     written = spark.read.parquet(extract.output_path).select("run", "sourceDir").distinct().collect()
     assert sorted(map(tuple, written)) == [(0, APR), (1, MAY)]
     assert row_bag(extract.dataset().collect()) == row_bag(EXPECTED)
+
+
+def test_every_few_refreshes_write_the_output_whole(spark, tree):
+    extract = IncrementalExtract(spark, work_dir(spark, "golden_full"), buckets=4, runs_between_full=3)
+    for n, file_id in enumerate([1, 2, 3, 4, 6, 9, 5, 7, 8]):
+        extract.refresh(FeedTables(tree.files.where(f"file_id = {file_id}"), tree.street, tree.outcomes))
+        assert extract.finished_runs() == list(range(n + 1))
+    assert row_bag(extract.dataset().collect()) == row_bag(EXPECTED)
+    full = sorted(spark.read.parquet(f"{extract.state_dir}/full").select("run").collect())
+    assert [r.run for r in full] == [3, 7]
+    output = spark.read.parquet(extract.output_path)
+    assert {r.sourceDir for r in output.where("run = 7").select("sourceDir").distinct().collect()} == {APR, MAY}
+
+
+def test_a_refresh_that_stopped_part_way_is_made_good(spark, tree):
+    extract = IncrementalExtract(spark, work_dir(spark, "golden_stopped"), buckets=4)
+    early = FeedTables(tree.files.where("file_id in (1, 3)"), tree.street, tree.outcomes)
+    extract.refresh(early)
+    before = row_bag(extract.dataset().collect())
+    # The run writes its rows and output, and stops before it records its files.
+    extract._append_rows(tree.files.where("file_id = 2"), tree.street, tree.outcomes, 1)
+    extract._recompute(1, [0])
+    assert extract.finished_runs() == [0] and row_bag(extract.dataset().collect()) == before
+    extract.refresh(tree)
+    assert extract.finished_runs() == [0, 2] and row_bag(extract.dataset().collect()) == row_bag(EXPECTED)
