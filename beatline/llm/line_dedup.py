@@ -13,7 +13,7 @@ found as copies, and lose only the lines that other documents have too.
 A site counts for a line when a set share of its documents has the line. Lines
 that repeat by chance keep their share as a corpus grows, while the number of
 sites they were seen on rises. Short lines repeat by chance far more often, so
-they need a larger share.
+they need a larger share, and two documents of any site that has more than two.
 
 Lines compare without the white space around them. Lines of white space alone
 are never boilerplate. A document keeps its other lines as they are.
@@ -80,7 +80,8 @@ def boilerplate_lines(found: DataFrame, sizes: DataFrame, least_sites: int) -> D
     carriers = found.join(copies, "row", "left_anti").select("row", "key", "site", "short").distinct()
     carried = carriers.groupBy("key", "site").agg(F.count("*").alias("n"), F.max("short").alias("short"))
     share = F.when(F.col("short"), LEAST_SHARE_SHORT).otherwise(LEAST_SHARE)
-    often = carried.join(sizes, "site").where(F.col("n") >= share * F.col("documents"))
+    by_chance = F.col("short") & (F.col("documents") > 2) & (F.col("n") < 2)
+    often = carried.join(sizes, "site").where((F.col("n") >= share * F.col("documents")) & ~by_chance)
     return often.groupBy("key").agg(F.count("*").alias("sites")).where(F.col("sites") >= least_sites).select("key")
 
 

@@ -33,6 +33,8 @@ BAND_REGISTERS = 8
 CHUNK_ROWS = 256
 #: Estimates may fall this far below the wanted similarity, about four standard errors.
 MARGIN = 0.1
+#: Sets with fewer shingles are compared without an estimate, which is less sure for them.
+SMALL_SET = 64
 SIGNATURE = "doc_id long, n_shingles long, low long, high long, bands array<long>"
 
 
@@ -72,7 +74,7 @@ def linked(doc_ids: np.ndarray, texts: list[str], known: np.ndarray, size: int,
         small, large = np.minimum(sizes[i], sizes[rest]), np.maximum(sizes[i], sizes[rest])
         rest = rest[(labels[rest] != labels[i]) & (100 * small >= per_cent * large)]
         likeness = estimate((registers[rest] == registers[i]).sum(axis=1))
-        for j in rest[likeness >= per_cent / 100 - MARGIN].tolist():
+        for j in rest[(likeness >= per_cent / 100 - MARGIN) | (sizes[rest] < SMALL_SET)].tolist():
             if labels[i] != labels[j]:
                 at = np.minimum(np.searchsorted(sets[i], sets[j]), sizes[i] - 1)
                 common = int((sets[i][at] == sets[j]).sum())

@@ -8,8 +8,8 @@ that outliers do not disturb. A text too far from the mean, by Mahalanobis
 distance, is rejected.
 
 The determinant is sought by concentration steps over all rows: each takes the
-mean and covariance of the half nearest to the last estimate. A step shuffles
-one partial sum per task and group, not the rows.
+mean and covariance of the half nearest to the last estimate. Rows of one language
+and source are spread over several keys where they meet their estimate.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,9 +143,15 @@ def base_failed(counts: Column, least_words: int = 10, most_repeated: int = 20)
 
 #: Texts count as if they had this many more words of five plain letters, so short ones are not judged by chance.
 PRIOR_WORDS = 60
-#: Deviations below this size never matter, however alike a group's texts are.
-LEAST_DEVIATION = 0.05
+#: Added to every deviation, so that a group of texts that are all but equal still allows for some difference.
+LEAST_DEVIATION = 0.005
+#: A group's estimate counts as much as that of its language when it has this many different texts.
+PRIOR_ROWS = 30
+#: Rows of one language and source are spread over this many keys where they meet their estimate.
+SALTS = 16
 DIMENSIONS = 4
+#: Median squared distance of normally distributed vectors of so many dimensions from their mean.
+USUAL_DISTANCE = 3.357
 
 
 def rates(counts: Column) -> list[Column]:
@@ -173,48 +179,65 @@ def _distance(x: list[Column]) -> Column:
     return sum(off[i] * off[j] * F.get("precision", F.lit(i * DIMENSIONS + j)) for i in range(DIMENSIONS) for j in range(DIMENSIONS))
 
 
-def learn_kinds(measured: DataFrame, steps: int = 4, least_rows: int = 30) -> DataFrame:
-    """A robust mean, inverse covariance and median squared distance for each language and source.
+def _with_estimate(rows: DataFrame, estimate: DataFrame, salt: Column) -> DataFrame:
+    """Join rows with the estimate of their ``kind``; a kind with very many rows is spread by ``salt``."""
+    salted = estimate.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    return rows.withColumn("salt", F.pmod(salt, F.lit(SALTS)).cast("int")).join(salted, ["kind", "salt"], "left").drop("salt")
 
-    ``measured`` has lang, source and ``counts`` (see ``measure``). Sources with fewer than
-    ``least_rows`` texts of a language are taken together, and so are languages that are still
-    smaller. Columns: lang, source (as given), mean, precision, typical. It is as large as the
-    number of languages and sources.
-    """
-    passed = measured.where(~base_failed(F.col("counts")))
-    sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    small = F.when(F.col("n") < least_rows, True).otherwise(False)
-    pooled = sizes.withColumn("small", small).withColumn("m", F.sum("n").over(Window.partitionBy("lang", "small")))
-    kind = F.when(~F.col("small"), kind_of(["lang", "source"])).when(F.col("m") >= least_rows, kind_of(["lang"])).otherwise("")
-    kinds = written(pooled.select("lang", "source", kind.alias("kind")), "quality-kinds")
 
-    same = kinds["lang"].eqNullSafe(passed["lang"]) & kinds["source"].eqNullSafe(passed["source"])
+def _towards(own: str, shared: str) -> Column:
+    """A kind's numbers drawn towards those of its language, the more so the fewer texts it has."""
+    return F.zip_with(own, shared, lambda a, b: (F.col("n") * a + PRIOR_ROWS * b) / (F.col("n") + PRIOR_ROWS)).alias(own)
+
+
+def learn_kinds(measured: DataFrame, steps: int = 4) -> DataFrame:
+    """A robust mean, inverse covariance and typical squared distance for each language and source.
+
+    ``measured`` has lang, source and ``counts`` (see ``measure``). The estimates are those of the half of a
+    kind's texts that lie closest together (minimum covariance determinant), found in ``steps`` steps, each of which keeps
+    the half nearest to the estimate before. Texts with equal statistics, such as copies, count once. Small kinds
+    are drawn towards their language. Columns: kind, mean, precision, typical; one row per language and source.
+    """
     names = [f"x{i}" for i in range(DIMENSIONS)]
-    vectors = passed.join(kinds, same).select("kind", *(x.alias(n) for x, n in zip(rates(F.col("counts")), names)))
-    vectors = written(vectors, "quality-vectors")
-    x = [F.col(n) for n in names]
+    x, numbers = [F.col(n) for n in names], range(DIMENSIONS)
+    passed = measured.where(~base_failed(F.col("counts")))
+    vectors = passed.select(kind_of(["lang"]).alias("language"), kind_of(["lang", "source"]).alias("kind"), *(v.alias(n) for v, n in zip(rates(F.col("counts")), names)))
+    vectors = written(vectors.distinct(), "quality-vectors")
 
-    quartiles = vectors.groupBy("kind").agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in names))
+    quartiles = vectors.groupBy("language").agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in names))
     spread = [F.pow((F.get(n, F.lit(2)) - F.get(n, F.lit(0))) / 1.35, 2) for n in names]
-    diagonal = F.array(*(spread[i] if i == j else F.lit(0.0) for i in range(DIMENSIONS) for j in range(DIMENSIONS)))
-    estimate = quartiles.select("kind", F.array(*(F.get(n, F.lit(1)) for n in names)).alias("mean"), _inverse(diagonal).alias("precision"))
+    diagonal = F.array(*(spread[i] if i == j else F.lit(0.0) for i in numbers for j in numbers))
+    start = quartiles.select("language", F.array(*(F.get(n, F.lit(1)) for n in names)).alias("mean"), _inverse(diagonal).alias("precision"))
+    estimate = vectors.select("language", "kind").distinct().join(start, "language").drop("language")
     for step in range(steps + 1):
         estimate = written(estimate, "quality-estimate")
-        near = vectors.join(estimate, "kind").select("kind", *names, _distance(x).alias("d"))
-        typical = near.groupBy("kind").agg(F.percentile_approx("d", 0.5, 1000).alias("typical"))
+        near = _with_estimate(vectors, estimate, F.xxhash64(*names)).select("language", "kind", *names, _distance(x).alias("d"))
+        near = written(near, "quality-distances")
+        typical = near.groupBy("language", "kind").agg(F.count("*").alias("n"), F.array(F.percentile_approx("d", 0.5, 1000)).alias("typical"))
         if step < steps:
-            half = near.join(typical, "kind").where("d <= typical")
-            moments = half.groupBy("kind").agg(
-                F.array(*map(F.avg, names)).alias("mean"), F.array(*(F.covar_pop(a, b) for a in names for b in names)).alias("covariance")
+            half = _with_estimate(near, typical.select("kind", "typical"), F.xxhash64(*names)).where(F.col("d") <= F.get("typical", F.lit(0)))
+            own = half.groupBy("language", "kind").agg(
+                F.count("*").alias("n"), F.array(*map(F.avg, names)).alias("mean"), F.array(*(F.covar_pop(a, b) for a in names for b in names)).alias("covariance")
             )
-            estimate = moments.select("kind", "mean", _inverse("covariance").alias("precision"))
-    return written(kinds.join(estimate.join(typical, "kind"), "kind").drop("kind"), "quality-limits")
+            drawn = _drawn(own, {"mean": DIMENSIONS, "covariance": DIMENSIONS**2})
+            estimate = drawn.select("kind", "mean", _inverse("covariance").alias("precision"))
+    typical = _drawn(typical, {"typical": 1}).select("kind", F.get("typical", F.lit(0)).alias("typical"))
+    return written(estimate.join(typical, "kind"), "quality-limits")
+
+
+def _drawn(own: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Each kind's arrays (named and sized by ``sizes``), drawn towards their average over the kind's language."""
+    own = written(own, "quality-kinds")
+    averages = [F.array(*(F.sum(F.col("n") * F.get(name, F.lit(i))) / F.sum("n") for i in range(size))).alias(f"all_{name}") for name, size in sizes.items()]
+    return own.join(own.groupBy("language").agg(*averages), "language").select("kind", *(_towards(name, f"all_{name}") for name in sizes))
 
 
-def judge(measured: DataFrame, kinds: DataFrame, most: float = 25.0) -> DataFrame:
+def judge(measured: DataFrame, kinds: DataFrame, most: float = 100.0) -> DataFrame:
     """Add ``base_failed`` and ``kept``: a text is dropped by the fixed limits, or when its squared distance
-    exceeds ``most`` times what is typical of its kind. ``measured`` has lang, source and ``counts``."""
-    same = measured["lang"].eqNullSafe(kinds["lang"]) & measured["source"].eqNullSafe(kinds["source"])
-    far = F.coalesce(_distance(rates(measured["counts"])) > most * F.greatest("typical", F.lit(1.0)), F.lit(False))
-    failed = base_failed(measured["counts"])
-    return measured.join(kinds, same, "left").select(*(measured[c] for c in measured.columns), failed.alias("base_failed"), (~failed & ~far).alias("kept"))
+    exceeds ``most`` times what is typical of its kind. ``measured`` has lang, source and ``counts``; its other
+    columns may have any names."""
+    rows = measured.select(F.struct("*").alias("row"), kind_of(["lang", "source"]).alias("kind"), F.col("counts").alias("own"))
+    joined = _with_estimate(rows, kinds, F.xxhash64("own"))
+    far = F.coalesce(_distance(rates(F.col("own"))) > most * F.greatest("typical", F.lit(USUAL_DISTANCE)), F.lit(False))
+    failed = base_failed(F.col("own"))
+    return joined.select(*(F.col("row")[c].alias(c) for c in measured.columns), failed.alias("base_failed"), (~failed & ~far).alias("kept"))

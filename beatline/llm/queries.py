@@ -108,7 +108,7 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     x = F.col("embedding")
     table = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
     finite = x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-    vectors = table.where(finite).select("vec_id", F.transform(x, lambda v: F.floor(256 * v.cast("double")).cast("int")).alias("vector"))
+    vectors = table.where(finite).select("vec_id", F.transform(x, lambda v: F.floor(256 * v.cast("double"))).alias("vector"))
     return top_vectors(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 

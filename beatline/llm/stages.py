@@ -39,9 +39,11 @@ def keep_known_languages(documents: DataFrame, least_score: float = 0.25) -> Dat
 
 
 def cut_boilerplate(documents: DataFrame) -> DataFrame:
-    """Without the lines that occur in many sources; a column ``n_chars`` is brought up to date."""
-    cleaned = remove_boilerplate(documents)
-    return cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else cleaned
+    """Without the lines that occur in many sources, nor the documents of which nothing else is left; a column ``n_chars`` is brought up to date."""
+    cut = "".join(documents.columns) + "_cut"  # no column has this name
+    cleaned = remove_boilerplate(documents, removed=cut)
+    left = cleaned.where((F.col(cut) == 0) | F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))).drop(cut)
+    return left.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else left
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:

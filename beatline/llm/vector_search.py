@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from beatline.llm.tables import written
 
 SHARD_ROWS = 8192
-BLOCK = "block long, ids array<long>, vectors binary"
+BLOCK = "block long, length long, width long, ids array<long>, vectors binary"
 
 
 class Shard:
@@ -67,59 +67,75 @@ class Shard:
 
 
 def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """The vectors in numbered blocks of ``rows`` at most, as 32-bit integers."""
+    """The vectors in numbered blocks of ``rows`` at most, each of one ``length``, as integers of ``width`` bytes."""
     parts = max(1, -(-vectors.count() // rows))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        ids: list[int] = []
-        values: list[np.ndarray] = []
-
-        def out() -> pa.RecordBatch:
-            data = np.stack(values).astype("<i4").tobytes()
-            return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([data], pa.binary())], ["block", "ids", "vectors"])
+        held: dict[int, tuple[list[int], list[np.ndarray]]] = {}
+
+        def out(length: int) -> pa.RecordBatch:
+            nonlocal number
+            ids, values = held.pop(length)
+            data = np.stack(values).astype(np.int64)
+            width = 4 if np.abs(data).max() < 2**31 else 8
+            row = [number, length, width, ids, data.astype(f"<i{width}").tobytes()]
+            number += 1
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row, kinds)], ["block", "length", "width", "ids", "vectors"])
 
         for batch in batches:
             for i, vector in zip(batch.column("vec_id").to_pylist(), batch.column("vector")):
+                length = len(vector.values)
+                ids, values = held.setdefault(length, ([], []))
                 ids.append(i)
                 values.append(vector.values.to_numpy())
                 if len(ids) == rows:
-                    yield out()
-                    ids, values, number = [], [], number + 1
-        if ids:
-            yield out()
+                    yield out(length)
+        for length in list(held):
+            yield out(length)
 
-    return vectors.repartition(parts).mapInArrow(pack, BLOCK)
+    return vectors.where("size(vector) > 0").repartition(parts).mapInArrow(pack, BLOCK)
 
 
-def _unpack(vectors: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(vectors, dtype="<i4").reshape(n, -1).astype(np.int64)
+def _unpack(vectors: bytes, width: int, length: int) -> np.ndarray:
+    return np.frombuffer(vectors, dtype=f"<i{width}").reshape(-1, length).astype(np.int64)
 
 
 def top_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query: query_id, rank, vec_id, score.
 
-    Both inputs have vec_id and vector, an array of integers of one length without nulls.
-    A query is never its own result. Fewer vectors than ``k`` give fewer rows. Rows that
-    repeat a vec_id count as vectors of their own.
+    Both inputs have vec_id and vector, an array of integers without nulls. A query meets the vectors of its own
+    length, and is never its own result. Null and empty vectors take no part. Fewer vectors than ``k`` give fewer rows.
+    Rows that repeat a vec_id count as vectors of their own, and repeated queries each get their results.
+    Values so large that a score could pass 64 bits are an error.
     """
     shards = written(_blocks(vectors.select("vec_id", "vector"), SHARD_ROWS), "vector-shards")
     asked = written(_blocks(queries.select("vec_id", "vector"), SHARD_ROWS), "vector-queries")
-    numbers = shards.select(F.col("block").alias("shard")).distinct()
+    numbers = shards.select(F.col("block").alias("shard"), F.col("length").alias("shard_length")).distinct()
     # Each block of queries goes to every shard: pairs of blocks, not of rows.
-    sent = asked.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")).join(F.broadcast(numbers), F.lit(True))
-    pairs = sent.join(shards, F.col("shard") == F.col("block")).select("query_ids", "query_vectors", "ids", "vectors")
+    sent = asked.select("length", *(F.col(c).alias(f"query_{c}") for c in ("block", "width", "ids", "vectors"))).join(F.broadcast(numbers), F.col("length") == F.col("shard_length"))
+    pairs = sent.drop("length").join(shards, F.col("shard") == F.col("block")).drop("shard", "shard_length", "block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = np.array(row["ids"], dtype=np.int64)
-                shard = Shard(ids, _unpack(row["vectors"], len(ids)))
-                found = [(q, *shard.best(q, v, k)) for q, v in zip(row["query_ids"], _unpack(row["query_vectors"], len(row["query_ids"])))]
-                sizes = [len(places) for _, places, _ in found]
-                places, scores = (np.concatenate([f[i] for f in found]) for i in (1, 2))
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat([q for q, _, _ in found], sizes)), pa.array(shard.ids[places]), pa.array(scores)], ["query_id", "vec_id", "score"])
-
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = pairs.mapInArrow(search, "query_id long, vec_id long, score long").withColumn("rank", F.row_number().over(order))
+                values, asking = _unpack(row["vectors"], row["width"], row["length"]), _unpack(row["query_vectors"], row["query_width"], row["length"])
+                if row["length"] * int(np.abs(values).max()) * int(np.abs(asking).max()) >= 2**61:
+                    raise ValueError("the values of the vectors are too large for scores of 64 bits")
+                shard = Shard(np.array(row["ids"], dtype=np.int64), values)
+                found = [shard.best(q, v, k) for q, v in zip(row["query_ids"], asking)]
+                sizes = [len(places) for places, _ in found]
+                places, scores = (np.concatenate(part) for part in zip(*found))
+                columns = {
+                    "query_block": np.full(len(places), row["query_block"]),
+                    "query_place": np.repeat(np.arange(len(found)), sizes),
+                    "query_id": np.repeat(row["query_ids"], sizes),
+                    "vec_id": shard.ids[places],
+                    "score": scores,
+                }
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns.values()], list(columns))
+
+    order = Window.partitionBy("query_block", "query_place").orderBy(F.desc("score"), "vec_id")
+    best = pairs.mapInArrow(search, "query_block long, query_place long, query_id long, vec_id long, score long").withColumn("rank", F.row_number().over(order))
     return best.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

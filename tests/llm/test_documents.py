@@ -1,6 +1,8 @@
 """Operators on documents, vectors and URLs against brute force, on rows made up for the test."""
 
+import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from beatline.llm import stages
 from beatline.llm.components import components
 from beatline.llm.languages import identify, learn_profiles
 from beatline.llm.line_dedup import remove_boilerplate
-from beatline.llm.quality import judge, learn_kinds, measure
+from beatline.llm.quality import STATISTICS_TYPE, judge, learn_kinds, measure
 from beatline.llm.url_filters import judge_urls
 from beatline.llm.vector_search import top_vectors
 
@@ -100,6 +102,45 @@ def test_quality_counts_and_outliers(spark):
     assert (found[85]["counts"]["n_dup_lines"], found[85]["counts"]["n_symbols"], found[85]["counts"]["word_chars"]) == (1, 1, 4)
 
 
+def _plain_counts(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_quality_counts_equal_plain_ones(spark):
+    r = random.Random(3)
+    texts = ["".join(r.choices(["a", "b", "é", "\U0001F600", " ", "  ", "\n", "\t", "#", "$x", "\u00a0"], k=r.randrange(120))) for _ in range(200)]
+    counted = _documents(spark, texts).select("doc_id", measure(F.col("text")).alias("c")).select("doc_id", "c.n_words", "c.word_chars", "c.n_symbols", "c.n_dup_lines", "c.n_repeat_words")
+    assert sorted(map(tuple, counted.collect())) == [(i, *_plain_counts(text)) for i, text in enumerate(texts)]
+
+
+def _measured(spark, rows):
+    """Counts of texts that differ in word length and capitals only; the columns are named as those of the estimate."""
+    counts = [(i, source, (500, chars, 0, 1, 0, 0, chars, capitals, 0, 0)) for i, (source, chars, capitals) in enumerate(rows)]
+    return spark.createDataFrame(counts, f"mean long, source string, counts {STATISTICS_TYPE}").selectExpr("*", "'en' as lang", "'x' as typical", "0 as precision")
+
+
+def test_outliers_do_not_disturb_the_estimate_and_covariance_decides(spark):
+    r = random.Random(4)
+    # Long words come with many capitals. The crossed texts would pass if each number were judged by itself.
+    level = [r.gauss(0, 1) for _ in range(400)]
+    plain = [("s", round(2500 + 250 * x), round(1000 + 150 * x + r.gauss(0, 1))) for x in level]
+    outliers = [("s", 9000 + i, 50) for i in range(120)]
+    crossed = [("s", 3000, 700), ("s", 2000, 1300)]
+    measured = _measured(spark, plain + outliers + crossed + [("s", 2500, 1000)] * 600 + [("tiny", 2500, 1000), ("tiny", 9000, 50)])
+    kinds = learn_kinds(measured)
+    mean = next(k["mean"] for k in kinds.collect() if '"s"' in k["kind"])
+    assert abs(mean[0] - math.log((2500 + 300) / 560)) < 0.03
+    judged = judge(measured, kinds)
+    assert judged.columns == [*measured.columns, "base_failed", "kept"]
+    dropped = {row["mean"] for row in judged.where("not kept").collect()}
+    assert dropped == {*range(400, 522), 1123}
+    assert judge(measured.limit(0), learn_kinds(measured.limit(0))).count() == 0
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": ["the", "house", "with", "which", "thing"], "de": ["das", "haus", "nicht", "schule", "zeit"]}
     texts = [" ".join(random.Random(i).choices(words["en" if i % 2 else "de"], k=30)) for i in range(40)] + [None, "", "123 !?"]
@@ -123,6 +164,28 @@ def test_vector_search_equals_all_scores(spark):
     assert top_vectors(vectors.limit(1), vectors.limit(1)).count() == 0
 
 
+def test_vectors_of_odd_sizes_and_repeated_queries(spark):
+    rows = [(1, [3 * 10**9, 1]), (2, [10**7, 0]), (3, [1, 1]), (3, [1, 1]), (4, []), (5, [9, 9, 9]), (6, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = sorted(map(tuple, top_vectors(vectors.where("vec_id in (3, 5)"), vectors, k=2).collect()))
+    assert found == [(3, 1, 1, 3 * 10**9 + 1)] * 2 + [(3, 2, 2, 10**7)] * 2
+    with pytest.raises(Exception, match="too large for scores"):
+        top_vectors(vectors.where("vec_id = 1"), vectors).collect()
+
+
+def test_short_lines_stay_on_many_small_sites(spark):
+    texts = [f"{' '.join(_words(i, 12))}\n" + ("And." if i % 65 == 0 else "") + ("\nMenu" if i % 10 else "") for i in range(1000)]
+    docs = _documents(spark, texts, sources={i: f"s{i // 5}" for i in range(1000)})
+    found = {r["doc_id"]: r["text"] for r in remove_boilerplate(docs).collect()}
+    assert all(found[i] == text.replace("\nMenu", "") for i, text in enumerate(texts))
+
+
+def test_small_sets_are_linked_surely():
+    pairs = [(f"a{i} b c{i} d e f g h{i}", f"a{i} b c{i} d e f g h{i} i{i}") for i in range(500)]
+    for i, pair in enumerate(pairs):
+        assert near.linked(near.np.array([1, 2]), list(pair), near.np.array([1, 2]), 5, 80) == [(1, 2)], i
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block"), ("com", "", "block")], "host string, path string, verdict string")
     urls = ["http://A.org/x1?q", "https://b.a.org/y", "ftp://aa.org/x", "http://c.com", "http://a.org", "a.org/x", None, "", "http://a.org/x1?q"]
