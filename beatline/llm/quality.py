@@ -237,7 +237,8 @@ def judge(measured: DataFrame, kinds: DataFrame, most: float = 100.0) -> DataFra
     exceeds ``most`` times what is typical of its kind. ``measured`` has lang, source and ``counts``; its other
     columns may have any names."""
     rows = measured.select(F.struct("*").alias("row"), kind_of(["lang", "source"]).alias("kind"), F.col("counts").alias("own"))
-    joined = _with_estimate(rows, kinds, F.xxhash64("own"))
+    # A salt made from the counts would have them taken twice.
+    joined = _with_estimate(rows, kinds, F.spark_partition_id())
     far = F.coalesce(_distance(rates(F.col("own"))) > most * F.greatest("typical", F.lit(USUAL_DISTANCE)), F.lit(False))
     failed = base_failed(F.col("own"))
     return joined.select(*(F.col("row")[c].alias(c) for c in measured.columns), failed.alias("base_failed"), (~failed & ~far).alias("kept"))
