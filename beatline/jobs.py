@@ -18,6 +18,7 @@ from beatline.functions import coordinate_text, parse_double, point_ewkt
 from beatline.operators import analytics as A
 from beatline.operators import diagnostics as D
 from beatline.operators import feeds as FD
+from beatline.operators import places as P
 from beatline.operators import reconcile as R
 from beatline.operators import registers as G
 from beatline.operators import status_history as H
@@ -456,6 +457,14 @@ def unusual_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.unusual_months(monthly_counts_by_district(spark, data_dir))
 
 
+def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.near_repeat_incidents(FD.scan_street_feed(read_feed_tables(spark, data_dir)))
+
+
+def crime_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.crime_hot_spots(_ds(spark, data_dir))
+
+
 def outcomes_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.outcomes_by_crime_type(_ds(spark, data_dir))
 
