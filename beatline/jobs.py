@@ -18,6 +18,7 @@ from beatline.functions import coordinate_text, parse_double, point_ewkt
 from beatline.operators import analytics as A
 from beatline.operators import diagnostics as D
 from beatline.operators import feeds as FD
+from beatline.operators import overlaps as O
 from beatline.operators import places as P
 from beatline.operators import reconcile as R
 from beatline.operators import registers as G
@@ -465,6 +466,24 @@ def crime_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.crime_hot_spots(_ds(spark, data_dir))
 
 
+def shared_folder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids shared between the folders of each upload, estimated from a saved sketch per folder."""
+    path = work_dir(spark, "folder-sketches")
+    for feed in FD.projected_feeds(read_feed_tables(spark, data_dir), with_pairing=False):
+        O.save_folder_sketches(feed, path)
+    return O.shared_folder_ids(spark, path)
+
+
+def crime_types_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.crime_types_together(_ds(spark, data_dir))
+
+
+def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier store with the newest outcomes, its gaps filled, and the incidents it lacked."""
+    path = _seeded_store(spark, data_dir, "refresh_store")
+    return S.refresh_store(spark, path, latest_outcome_per_incident(spark, data_dir), f"{path}-refreshed")[0]
+
+
 def outcomes_by_crime_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.outcomes_by_crime_type(_ds(spark, data_dir))
 
