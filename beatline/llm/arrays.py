@@ -2,8 +2,9 @@
 
 The operators that read whole texts work on a group of texts joined into one
 array, so the cost per character is that of a few numpy passes and Python
-touches only distinct words. Groups hold a bounded number of characters (one
-longer text forms a group of its own), which bounds a worker's memory.
+touches only distinct words. Groups hold a bounded number of characters. A
+longer text forms a group of its own and is taken in parts, so a worker's memory
+does not grow with it but for what is kept of each word.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ GROUP_CHARS = 500_000
 #: Encoding looks up each distinct word of a group once, so it gains from larger groups.
 ENCODING_CHARS = 2_000_000
 
-_POWERS = np.ones(1, dtype=np.uint64)
+#: Where a long text may be cut without cutting a word: at ASCII white space after another sign.
+WORD_GAP = re.compile(r"(?<=\S)[ \t-\r]")
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,15 +75,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(n: int) -> np.ndarray:
-    global _POWERS
-    if len(_POWERS) < n:
-        steps = np.full(max(n, 2 * len(_POWERS), 1024), _BASE)
-        steps[0] = 1
-        _POWERS = np.cumprod(steps, dtype=np.uint64)
-    return _POWERS
-
-
 def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of ``units``; spans are sorted, not empty and do not overlap.
 
@@ -90,8 +84,11 @@ def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
         return np.zeros(0, dtype=np.uint64)
     at = np.arange(starts[0], len(units), dtype=np.int64)
     at -= np.repeat(starts, np.diff(np.append(starts, len(units))))
-    # A plain polynomial modulo 2^64 takes some regular words for one; mixing each term prevents that.
-    values = mix(_powers(int(at.max()) + 1)[at] + units[starts[0] :].astype(np.uint64))
+    # Each place and value gives a number of its own; mixed, their sum tells regular words apart as well.
+    terms = at.view(np.uint64)
+    terms *= _BASE
+    terms += units[starts[0] :]
+    values = mix(terms)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values, out=sums[1:])
     # Sums wrap around at 2^64, and so do their differences: each is the sum over one span.

@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from beatline.llm.arrays import ENCODING_CHARS, gather_runs, mix, offsets_of, span_hashes, text_groups
-from beatline.llm.pretokens import Pretokens, WordCache, code_points, ids_of_texts, split_texts
+from beatline.llm.pretokens import Pretokens, WordCache, code_points, encode_in_parts, ids_of_texts, split_texts
 
 
 def read_rank_file(path: str) -> bytes:
@@ -32,6 +32,10 @@ def read_rank_file(path: str) -> bytes:
         return lines.read()
 
 
+#: Ids decoded at a time.
+DECODED_IDS = 1_000_000
+
+
 class MinimalPerfectHash:
     """A place from 0 to n - 1 for each of n distinct 64-bit keys, with no place left over.
 
@@ -136,13 +140,17 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after another, and each text's number of ids."""
+        return encode_in_parts(self._encode, texts)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         split = split_texts(texts)
         return ids_of_texts(split, *self.word_ids(split))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of runs of ids, one run after another, and the offsets of each run's bytes."""
         ends = offsets_of(np.diff(self.token_offsets)[ids])
-        return gather_runs(self.token_bytes, self.token_offsets, ids), ends[offsets]
+        runs = [gather_runs(self.token_bytes, self.token_offsets, ids[i : i + DECODED_IDS]) for i in range(0, max(1, len(ids)), DECODED_IDS)]
+        return np.concatenate(runs), ends[offsets]
 
 
 @functools.lru_cache(maxsize=4)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.llm.arrays import text_groups
+from beatline.llm.arrays import GROUP_CHARS, WORD_GAP, text_groups, text_parts
 from beatline.llm.pretokens import LETTER, character_classes, code_points
 
 PROFILE_LENGTH = 300
@@ -51,6 +51,12 @@ def ngrams(texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     return grams, bounds
 
 
+def _counted(texts: list[str]) -> pd.Series:
+    """How often each n-gram occurs in all the texts together."""
+    codes, values = pd.factorize(np.concatenate(ngrams(texts)[0]))
+    return pd.Series(np.bincount(codes, minlength=len(values)), index=values)
+
+
 def count_ngrams(labelled: DataFrame) -> DataFrame:
     """How often each n-gram occurs in the texts of each language: lang, gram, count.
 
@@ -68,9 +74,8 @@ def count_ngrams(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             frame = batch.to_pandas()
             for lang, texts in frame.groupby("lang")["text"]:
-                for group in text_groups(texts.tolist()):
-                    codes, values = pd.factorize(np.concatenate(ngrams(group)[0]))
-                    more = pd.Series(np.bincount(codes, minlength=len(values)), index=values)
+                for group in text_groups([part for text in texts for part in text_parts(text, WORD_GAP)]):
+                    more = _counted(group)
                     held[lang] = more.add(held[lang], fill_value=0).astype(np.int64) if lang in held else more
             if sum(map(len, held.values())) > MOST_HELD:
                 yield from out()
@@ -101,30 +106,53 @@ def learn_profiles(labelled: DataFrame, length: int = PROFILE_LENGTH) -> Profile
     return Profiles(languages, grams, ranks)
 
 
+def _ranks(grams: np.ndarray, profiles: Profiles, length: int) -> np.ndarray:
+    """The rank of each n-gram in each profile, or the profile length."""
+    ranks = np.full((len(grams), len(profiles.languages)), length, dtype=np.int64)
+    at = np.minimum(np.searchsorted(profiles.grams, grams), len(profiles.grams) - 1)
+    same = profiles.grams[at] == grams
+    ranks[same] = profiles.ranks[at[same]]
+    return ranks
+
+
+def _nearest_profile(ranks: np.ndarray, profiles: Profiles, length: int) -> tuple[str, float]:
+    """The language whose profile is nearest to a text's n-grams, given in their order by their ranks."""
+    if not len(ranks):
+        return UNKNOWN, 0.0
+    distances = np.abs(ranks - np.arange(len(ranks))[:, None]).sum(axis=0)
+    best = int(np.argmin(distances))
+    return profiles.languages[best], 1 - float(distances[best]) / (len(ranks) * length)
+
+
+def most_frequent(text: str, length: int, size: int = GROUP_CHARS) -> np.ndarray:
+    """The most frequent n-grams of one text by rank, counted in parts of about ``size`` characters."""
+    total = pd.Series(dtype=np.int64)
+    for part in text_parts(text, WORD_GAP, size):
+        total = _counted([part]).add(total, fill_value=0)
+    total = total.sort_index()
+    return total.index.to_numpy(dtype=np.int64)[np.argsort(-total.to_numpy(), kind="stable")[:length]]
+
+
 def nearest(texts: list[str], profiles: Profiles, length: int) -> tuple[list[str], list[float]]:
     """Each text's nearest language and how near it is: 1 in the same order, 0 with no n-gram in common."""
+    if len(texts) == 1 and len(texts[0]) > GROUP_CHARS:
+        top = most_frequent(texts[0], length)
+        found, score = _nearest_profile(_ranks(top, profiles, length), profiles, length)
+        return [found], [score]
     grams, bounds = ngrams(texts)
     sizes = np.cumsum([0, *map(len, grams)])
     codes, values = pd.factorize(np.concatenate(grams))
     order = np.argsort(values)
     codes, values = np.argsort(order)[codes], values[order]
-    ranks = np.full((len(values), len(profiles.languages)), length, dtype=np.int64)
-    at = np.minimum(np.searchsorted(profiles.grams, values), len(profiles.grams) - 1)
-    same = profiles.grams[at] == values
-    ranks[same] = profiles.ranks[at[same]]
+    ranks = _ranks(values, profiles, length)
     found, scores = [], []
     for i in range(len(texts)):
         own = np.bincount(np.concatenate([codes[s + b[i] : s + b[i + 1]] for s, b in zip(sizes, bounds)]))
         used = np.flatnonzero(own)
         top = used[np.argsort(-own[used], kind="stable")[:length]]
-        if not len(top):
-            found.append(UNKNOWN)
-            scores.append(0.0)
-            continue
-        distances = np.abs(ranks[top] - np.arange(len(top))[:, None]).sum(axis=0)
-        best = int(np.argmin(distances))
-        found.append(profiles.languages[best])
-        scores.append(1 - float(distances[best]) / (len(top) * length))
+        lang, score = _nearest_profile(ranks[top], profiles, length)
+        found.append(lang)
+        scores.append(score)
     return found, scores
 
 

@@ -11,18 +11,21 @@ split with array operations:
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-from beatline.llm.arrays import distinct, gather_runs, offsets_of, span_hashes
+from beatline.llm.arrays import ENCODING_CHARS, distinct, gather_runs, offsets_of, span_hashes, text_parts
 
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 WHITE_SPACE = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Letters after an apostrophe that form a pre-token with it.
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
+#: Where a pre-token ends by either rule, even after normalization: before white space, or between an ideograph or kana and a stop.
+PRETOKEN_END = re.compile(r"(?<=\S)[ \t-\r]|(?<=[\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5])[、。，！？]")
 
 
 @functools.cache
@@ -142,3 +145,11 @@ def ids_of_texts(split: Pretokens, ids: np.ndarray, offsets: np.ndarray) -> tupl
     """All texts' ids one after another, and each text's number of ids, from the ids of the distinct words."""
     ends = offsets_of(np.diff(offsets)[split.codes])[split.offsets]
     return gather_runs(ids, offsets, split.codes), np.diff(ends)
+
+
+def encode_in_parts(encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], texts: list[str], size: int = ENCODING_CHARS) -> tuple[np.ndarray, np.ndarray]:
+    """What ``encode`` gives for the texts (all ids, and each text's number of ids), with long texts encoded part by part."""
+    if max(map(len, texts), default=0) <= size:
+        return encode(texts)
+    runs = [np.concatenate([encode([part])[0] for part in text_parts(text, PRETOKEN_END, size)]) for text in texts]
+    return np.concatenate(runs), np.fromiter(map(len, runs), np.int64, len(runs))

@@ -15,6 +15,7 @@ and source are spread over several keys where they meet their estimate.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatline.llm.arrays import mix, offsets_of, span_hashes, text_groups
+from beatline.llm.arrays import GROUP_CHARS, WORD_GAP, mix, offsets_of, span_hashes, text_groups, text_parts
 from beatline.llm.tables import written
 from beatline.llm.pretokens import LETTER, NUMBER, character_classes, code_points
 
@@ -52,7 +53,8 @@ def _lookup(signs: str) -> np.ndarray:
     return table
 
 
-IS_BLANK, IS_SYMBOL = _lookup("".join(map(chr, BLANKS))), _lookup(SYMBOLS)
+ASCII_BLANKS = "".join(map(chr, BLANKS))
+IS_BLANK, IS_SYMBOL = _lookup(ASCII_BLANKS), _lookup(SYMBOLS)
 
 
 @functools.cache
@@ -66,6 +68,41 @@ def _repeated(hashes: np.ndarray, owner: np.ndarray, keep: str | bool) -> np.nda
     return pd.Series(hashes ^ mix(owner.astype(np.uint64))).duplicated(keep=keep).to_numpy()
 
 
+def _word_spans(blank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    edges = np.diff(blank.astype(np.int8), prepend=1, append=1)
+    return np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+
+
+def _in_repeated_windows(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which words lie in a window of ``WINDOW`` words that their text has twice or more."""
+    windows = words[: max(0, len(words) - WINDOW + 1)].copy()
+    for i in range(1, WINDOW):
+        windows = mix(windows) + words[i : i + len(windows)]
+    inside = owner[: len(windows)] == owner[WINDOW - 1 :][: len(windows)]
+    again = np.zeros(len(words), dtype=bool)
+    again[: len(windows)][inside] = _repeated(windows[inside], owner[: len(windows)][inside], False)
+    covered = again.copy()
+    for i in range(1, WINDOW):
+        covered[i:] |= again[:-i]
+    return covered
+
+
+def long_text_statistics(text: str, size: int = GROUP_CHARS) -> dict[str, np.ndarray]:
+    """The counts of one text, taken in parts of about ``size`` characters; a hash of each word and line is kept."""
+    totals, words = dict.fromkeys(STATISTICS, 0), []
+    for part in text_parts(text, WORD_GAP, size):
+        for name, count in text_statistics([part]).items():
+            totals[name] += int(count[0])
+        points = code_points(part)
+        words.append(span_hashes(points, *_word_spans(IS_BLANK[points])))
+    hashes = np.concatenate(words)
+    lines = (found[0] for found in re.finditer(r"[^\n]+", text))
+    lines = np.fromiter((hash(line) for line in lines if line.strip(ASCII_BLANKS)), np.int64)
+    totals |= {"n_lines": len(lines), "n_dup_lines": len(lines) - len(np.unique(lines))}
+    totals["n_repeat_words"] = int(_in_repeated_windows(hashes, np.zeros(len(hashes), np.uint8)).sum())
+    return {name: np.array([count]) for name, count in totals.items()}
+
+
 def text_statistics(texts: list[str]) -> dict[str, np.ndarray]:
     """The counts of each text, by name (see ``STATISTICS``)."""
     n = len(texts)
@@ -83,20 +120,10 @@ def text_statistics(texts: list[str]) -> dict[str, np.ndarray]:
     def per_text(owner: np.ndarray, flags: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owner if flags is None else owner[flags], minlength=n)
 
-    edges = np.diff(blank.astype(np.int8), prepend=1, append=1)
-    word_starts, word_ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    word_starts, word_ends = _word_spans(blank)
     words = span_hashes(points, word_starts, word_ends)
     word_owner = np.searchsorted(ends, word_starts, side="right")
-
-    windows = words[: max(0, len(words) - WINDOW + 1)].copy()
-    for i in range(1, WINDOW):
-        windows = mix(windows) + words[i : i + len(windows)]
-    inside = word_owner[: len(windows)] == word_owner[WINDOW - 1 :][: len(windows)]
-    again = np.zeros(len(words), dtype=bool)
-    again[: len(windows)][inside] = _repeated(windows[inside], word_owner[: len(windows)][inside], False)
-    covered = again.copy()
-    for i in range(1, WINDOW):
-        covered[i:] |= again[: len(again) - i]
+    covered = _in_repeated_windows(words, word_owner)
 
     line_ends = np.flatnonzero(points == 0x0A)
     line_starts = np.append(0, line_ends[:-1] + 1)
@@ -129,7 +156,8 @@ def measure(text: Column) -> Column:
     @F.arrow_udf(STATISTICS_TYPE)
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [text_statistics(group) for group in text_groups([x or "" for x in batch.to_pylist()])]
+            groups = text_groups([x or "" for x in batch.to_pylist()])
+            parts = [long_text_statistics(group[0]) if len(group[0]) > GROUP_CHARS else text_statistics(group) for group in groups]
             columns = [np.concatenate([np.zeros(0, np.int64), *(p[name] for p in parts)]).astype(np.int64) for name in STATISTICS]
             yield pa.StructArray.from_arrays([pa.array(c) for c in columns], list(STATISTICS))
 

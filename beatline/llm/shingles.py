@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from beatline.llm.arrays import mix, offsets_of, span_hashes
+from beatline.llm.arrays import GROUP_CHARS, WORD_GAP, mix, offsets_of, span_hashes, text_parts
 
 REGISTERS = 256
 MANTISSA_BITS = 10
@@ -25,31 +25,55 @@ _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x9, 0xE)]] = True
 
 
+def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of UTF-8 data starts, and its hash."""
+    edges = np.diff(_BLANK[data].astype(np.int8), prepend=1, append=1)
+    starts, stops = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
+    return starts, span_hashes(data, starts, stops[: len(starts)])
+
+
+def _whole_text(words: np.ndarray) -> np.uint64:
+    """The one shingle of a text with fewer words than a shingle has."""
+    value = words[:1].copy()
+    for word in words[1:]:
+        value = mix(value) + word
+    return value[0] ^ np.uint64(len(words))
+
+
+def long_shingle_set(text: str, size: int, part_chars: int = GROUP_CHARS) -> np.ndarray:
+    """One text's distinct shingle hashes, as ``shingle_sets`` gives them in another order, with no more held than its words' hashes."""
+    parts = (part.encode("utf-8", "surrogatepass").lower() for part in text_parts(text, WORD_GAP, part_chars))
+    words = np.concatenate([_word_hashes(np.frombuffer(part, dtype=np.uint8))[1] for part in parts])
+    if len(words) < size:
+        return mix(np.array([_whole_text(words)] if len(words) else [], dtype=np.uint64))
+    rolled = words[: len(words) - size + 1]
+    for i in range(1, size):
+        rolled = mix(rolled) + words[i : i + len(rolled)]
+    return np.unique(mix(rolled))
+
+
 def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """All texts' distinct shingle hashes one text after another, and their offsets.
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case. A text
     with fewer words than ``size`` has one shingle of all its words; one without words has none.
     """
+    if len(texts) == 1 and len(texts[0]) > GROUP_CHARS:
+        hashes = long_shingle_set(texts[0], size)
+        return hashes, np.array([0, len(hashes)])
     data = np.frombuffer(b" ".join(text.encode("utf-8", "surrogatepass").lower() for text in texts) + b" ", dtype=np.uint8)
     ends = np.cumsum(np.fromiter((len(t) if t.isascii() else len(t.encode("utf-8", "surrogatepass")) for t in texts), np.int64, len(texts)) + 1)
-    edges = np.diff(_BLANK[data].astype(np.int8), prepend=1, append=1)
-    starts, stops = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
-    words = span_hashes(data, starts, stops[: len(starts)])
+    starts, words = _word_hashes(data)
     bounds = np.append(0, np.searchsorted(starts, ends))
     counts = np.diff(bounds)
     # Windows that run past their own text are left out; short texts keep a window of their own words.
     rolled = words.copy()
     for i in range(1, size):
-        rolled[: len(words) - i] = mix(rolled[: len(words) - i]) + words[i:]
+        rolled[:-i] = mix(rolled[:-i]) + words[i:]
     owner = np.repeat(np.arange(len(texts)), counts)
     kept = np.arange(len(words)) + size <= bounds[1:][owner]
     for text in np.flatnonzero((counts > 0) & (counts < size)).tolist():
-        own = words[bounds[text] : bounds[text + 1]]
-        value = own[:1].copy()
-        for word in own[1:]:
-            value = mix(value) + word
-        rolled[bounds[text]], kept[bounds[text]] = value[0] ^ np.uint64(len(own)), True
+        rolled[bounds[text]], kept[bounds[text]] = _whole_text(words[bounds[text] : bounds[text + 1]]), True
     hashes, owner = mix(rolled[kept]), owner[kept]
     new = ~pd.Series(hashes ^ mix(owner.astype(np.uint64))).duplicated().to_numpy()
     return hashes[new], offsets_of(np.bincount(owner[new], minlength=len(texts)))

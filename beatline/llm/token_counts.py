@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beatline.llm.arrays import ENCODING_CHARS, offsets_of, span_hashes, text_groups
-from beatline.llm.pretokens import Pretokens, code_points, split_texts
+from beatline.llm.arrays import ENCODING_CHARS, offsets_of, span_hashes, text_groups, text_parts
+from beatline.llm.pretokens import PRETOKEN_END, Pretokens, code_points, split_texts
 from beatline.llm.tokenizer_file import SIGN_OF_BYTE, FileTokenizer
 
 WORD_END = "</w>"
@@ -65,8 +65,13 @@ class TokenCounter:
                 lengths[i] = known[keys[i]] = len(tokens)
         return lengths
 
-    def count(self, texts: list[str]) -> np.ndarray:
-        """Each text's number of tokens."""
+    def count(self, texts: list[str], size: int = ENCODING_CHARS) -> np.ndarray:
+        """Each text's number of tokens; a text of more than ``size`` characters is counted part by part."""
+        if max(map(len, texts), default=0) <= size:
+            return self._count(texts)
+        return np.array([sum(int(self._count([part])[0]) for part in text_parts(text, PRETOKEN_END, size)) for text in texts])
+
+    def _count(self, texts: list[str]) -> np.ndarray:
         pieces, special, counts = self.tokenizer.pieces(texts)
         pieces = [p if p.isascii() else unicodedata.normalize("NFC", p).replace("Σ", "σ") for p in pieces]
         split = split_texts([p if s else p.lower() for p, s in zip(pieces, special.tolist())], False, special)

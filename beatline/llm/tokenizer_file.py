@@ -15,7 +15,7 @@ import re
 
 import numpy as np
 
-from beatline.llm.pretokens import WordCache, ids_of_texts, split_texts
+from beatline.llm.pretokens import WordCache, encode_in_parts, ids_of_texts, split_texts
 
 #: The printable sign by which byte-level vocabularies write each byte.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -55,6 +55,9 @@ class FileTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after another, and each text's number of ids."""
+        return encode_in_parts(self._encode, texts)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces, special, counts = self.pieces(texts)
         split = split_texts(pieces, self.spaced, special)
         ids, lengths = ids_of_texts(split, *self.cache.ids(split))
