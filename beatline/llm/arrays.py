@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import ctypes
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,13 @@ WORD_GAP = re.compile(r"(?<=\S)[ \t-\r]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def text_groups(texts: list[str], size: int = GROUP_CHARS) -> Iterator[list[str]]:
+def texts_of(column: pa.Array, rows: int = 256) -> Iterator[str]:
+    """The texts of an Arrow column, null as empty; few of them are Python strings at a time."""
+    for i in range(0, len(column), rows):
+        yield from (text or "" for text in column.slice(i, rows).to_pylist())
+
+
+def text_groups(texts: Iterable[str], size: int = GROUP_CHARS) -> Iterator[list[str]]:
     """The texts in order, in lists of at most ``size`` characters; a longer text comes alone."""
     group: list[str] = []
     chars = 0

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beatline.llm.arrays import ENCODING_CHARS, gather_runs, mix, offsets_of, span_hashes, text_groups
+from beatline.llm.arrays import ENCODING_CHARS, gather_runs, mix, offsets_of, span_hashes, text_groups, texts_of
 from beatline.llm.pretokens import Pretokens, WordCache, code_points, encode_in_parts, ids_of_texts, split_texts
 
 
@@ -159,7 +159,7 @@ def _coder(rank_file: bytes) -> ByteBpe:
 
 
 def _encoded(coder: ByteBpe, texts: pa.Array) -> pa.ListArray:
-    parts = [coder.encode(group) for group in text_groups([x or "" for x in texts.to_pylist()], ENCODING_CHARS)]
+    parts = [coder.encode(group) for group in text_groups(texts_of(texts), ENCODING_CHARS)]
     ids = np.concatenate([p[0] for p in parts] or [np.zeros(0, np.uint32)])
     ends = offsets_of(np.concatenate([p[1] for p in parts] or [np.zeros(0, np.int64)]))
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))

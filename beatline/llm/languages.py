@@ -18,10 +18,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.llm.arrays import GROUP_CHARS, WORD_GAP, text_groups, text_parts
+from beatline.llm.arrays import GROUP_CHARS, WORD_GAP, text_groups, text_parts, texts_of
 from beatline.llm.pretokens import LETTER, character_classes, code_points
 
 PROFILE_LENGTH = 300
@@ -72,9 +73,9 @@ def count_ngrams(labelled: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(total), pa.string()), pa.array(total.index.to_numpy()), pa.array(total.to_numpy())], ["lang", "gram", "count"])
 
         for batch in batches:
-            frame = batch.to_pandas()
-            for lang, texts in frame.groupby("lang")["text"]:
-                for group in text_groups([part for text in texts for part in text_parts(text, WORD_GAP)]):
+            for lang in batch.column("lang").unique().to_pylist():
+                texts = texts_of(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"))
+                for group in text_groups(part for text in texts for part in text_parts(text, WORD_GAP)):
                     more = _counted(group)
                     held[lang] = more.add(held[lang], fill_value=0).astype(np.int64) if lang in held else more
             if sum(map(len, held.values())) > MOST_HELD:
@@ -163,7 +164,7 @@ def identify(text: Column, profiles: Profiles, length: int = PROFILE_LENGTH) ->
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             langs, scores = [], []
-            for group in text_groups([x or "" for x in batch.to_pylist()]):
+            for group in text_groups(texts_of(batch)):
                 found = nearest(group, profiles, length) if profiles.languages else ([UNKNOWN] * len(group), [0.0] * len(group))
                 langs += found[0]
                 scores += found[1]

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatline.llm.arrays import mix, text_groups
+from beatline.llm.arrays import mix, text_groups, texts_of
 from beatline.llm.components import components
 from beatline.llm.shingles import REGISTERS, estimate, shingle_sets, sketches
 from beatline.llm.tables import written
@@ -44,7 +44,7 @@ def _signatures(documents: DataFrame, size: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            for group in text_groups([x or "" for x in batch.column("text").to_pylist()]):
+            for group in text_groups(texts_of(batch.column("text"))):
                 hashes, offsets = shingle_sets(group, size)
                 sums = [np.append(np.uint64(0), np.cumsum(x, dtype=np.uint64)) for x in (mix(hashes), mix(hashes ^ np.uint64(0x5BD1E995)))]
                 digests = [(s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for s in sums]

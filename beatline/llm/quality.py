@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatline.llm.arrays import GROUP_CHARS, WORD_GAP, mix, offsets_of, span_hashes, text_groups, text_parts
+from beatline.llm.arrays import GROUP_CHARS, WORD_GAP, mix, offsets_of, span_hashes, text_groups, text_parts, texts_of
 from beatline.llm.tables import written
 from beatline.llm.pretokens import LETTER, NUMBER, character_classes, code_points
 
@@ -156,7 +156,7 @@ def measure(text: Column) -> Column:
     @F.arrow_udf(STATISTICS_TYPE)
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            groups = text_groups([x or "" for x in batch.to_pylist()])
+            groups = text_groups(texts_of(batch))
             parts = [long_text_statistics(group[0]) if len(group[0]) > GROUP_CHARS else text_statistics(group) for group in groups]
             columns = [np.concatenate([np.zeros(0, np.int64), *(p[name] for p in parts)]).astype(np.int64) for name in STATISTICS]
             yield pa.StructArray.from_arrays([pa.array(c) for c in columns], list(STATISTICS))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beatline.llm.arrays import ENCODING_CHARS, offsets_of, span_hashes, text_groups, text_parts
+from beatline.llm.arrays import ENCODING_CHARS, offsets_of, span_hashes, text_groups, text_parts, texts_of
 from beatline.llm.pretokens import PRETOKEN_END, Pretokens, code_points, split_texts
 from beatline.llm.tokenizer_file import SIGN_OF_BYTE, FileTokenizer
 
@@ -100,7 +100,7 @@ def count_tokens(text: Column, content: str) -> Column:
             _COUNTERS[key] = TokenCounter(*shared.value)
         counter = _COUNTERS[key]
         for batch in batches:
-            counts = [counter.count(group) for group in text_groups([x or "" for x in batch.to_pylist()], ENCODING_CHARS)]
+            counts = [counter.count(group) for group in text_groups(texts_of(batch), ENCODING_CHARS)]
             yield pa.array(np.concatenate(counts) if counts else np.zeros(0, np.int64))
 
     return count(text)

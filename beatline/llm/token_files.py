@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm.arrays import ENCODING_CHARS, offsets_of, text_groups
+from beatline.llm.arrays import ENCODING_CHARS, offsets_of, text_groups, texts_of
 from beatline.llm.range_coding import FrequencyTable, Segment, decode, encode
 from beatline.llm.tables import with_global_start, written
 from beatline.llm.tokenizer_file import byte_level_tokenizer
@@ -59,7 +59,7 @@ def token_blocks(documents: DataFrame, tokenizer: str, end_id: int, cached_words
         last, total = None, np.zeros(0, dtype=np.int64)
         for batch in batches:
             doc_ids, row = batch.column("doc_id").to_pylist(), 0
-            for group in text_groups([x or "" for x in batch.column("text").to_pylist()], ENCODING_CHARS):
+            for group in text_groups(texts_of(batch.column("text")), ENCODING_CHARS):
                 ids, counts = _with_end(*coder.encode(group), end_id)
                 if last:
                     yield one_row(last, None)
