@@ -10,6 +10,7 @@ does not grow with it but for what is kept of each word.
 from __future__ import annotations
 
 import ctypes
+import itertools
 import re
 from collections.abc import Iterable, Iterator
 
@@ -24,6 +25,9 @@ ENCODING_CHARS = 2_000_000
 #: Where a long text may be cut without cutting a word: at ASCII white space after another sign.
 WORD_GAP = re.compile(r"(?<=\S)[ \t-\r]")
 
+#: Values hashed at a time.
+HASHED_UNITS = 32_768
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,6 +92,12 @@ def span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
+    # A few spans at a time, so that their values stay in the processor's cache.
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(starts[0], starts[-1] + 1, HASHED_UNITS)), len(starts)))
+    return np.concatenate([_span_hashes(units[: ends[b - 1]], starts[a:b], ends[a:b]) for a, b in itertools.pairwise(cuts.tolist())])
+
+
+def _span_hashes(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     at = np.arange(starts[0], len(units), dtype=np.int64)
     at -= np.repeat(starts, np.diff(np.append(starts, len(units))))
     # Each place and value gives a number of its own; mixed, their sum tells regular words apart as well.
