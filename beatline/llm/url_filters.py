@@ -9,6 +9,8 @@ A blocked Bloom filter of the listed entries is tried first: each key sets and
 tests a few bits of a single 64-bit block. Only possible hits go on to an exact
 hash join, which removes false positives. The filter's size is bounded, so it
 can be broadcast whatever the list's length; a longer list only lets more false positives through.
+A short list is broadcast for the join as well. For a longer one both sides are dealt by
+key and a salt, so a host with a large share of all pages is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 
 BITS_PER_KEY = 3
 MOST_BLOCKS = 1 << 20
+#: A list is broadcast up to this many characters, with 32 more counted for each key.
+BROADCAST_CHARS = 8_000_000
+SALTS = 16
 
 
 def url_host(url: Column) -> Column:
@@ -52,7 +57,17 @@ def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
     return words.agg(F.transform(F.sort_array(F.collect_list(F.struct("block", "bits"))), lambda w: w["bits"]).alias("filter"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> DataFrame:
+def _with_verdicts(possible: DataFrame, listed: DataFrame, small: bool) -> DataFrame:
+    """Add the verdict of each row's key, null for keys that are not listed and for the null key."""
+    if small:
+        return possible.join(F.broadcast(listed), "key", "left")
+    copies = listed.withColumn("salt", F.explode(F.array(*(F.lit(i).cast("long") for i in range(SALTS)))))
+    # Null keys match nothing, so each may have a salt of its own.
+    salt = F.when(F.col("key").isNull(), F.col("row")).otherwise(F.pmod("row", F.lit(SALTS)))
+    return possible.withColumn("salt", salt).join(copies, ["key", "salt"], "left")
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow", broadcast_chars: int = BROADCAST_CHARS) -> DataFrame:
     """Each page's host, path, deciding rule and verdict.
 
     ``pages`` has page_id and url, ``rules`` has host, path and verdict (a path begins with
@@ -64,7 +79,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> D
     listed = listed.groupBy("key").agg(F.max("verdict").alias("verdict"), F.max(F.length("path")).alias("size"))
     # One number per length of path in the list, however many rules there are.
     lengths = sorted(row["size"] or 0 for row in listed.select("size").distinct().toLocalIterator())
-    blocks = max(1, min(MOST_BLOCKS, listed.count() // 4))
+    n_keys, chars = listed.agg(F.count("*"), F.coalesce(F.sum(F.length("key") + 32), F.lit(0))).first()
+    blocks = max(1, min(MOST_BLOCKS, n_keys // 4))
     bloom = bloom_filter(listed, blocks).scalar()
 
     parts = F.split("host", r"\.")
@@ -77,7 +93,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> D
     tried = judged.select("*", F.explode(F.concat(F.array(F.lit(None).cast("string")), keys)).alias("key"))
     key = F.col("key")
     possible = tried.where(key.isNull() | (F.get(bloom, _block(key, blocks)).bitwiseAND(_bits(key)) == _bits(key)))
-    hits = possible.join(listed.select("key", "verdict"), "key", "left")
+    hits = _with_verdicts(possible, listed.select("key", "verdict"), chars <= broadcast_chars)
     best = F.max(F.when(F.col("verdict").isNotNull(), F.struct(F.length("key").alias("size"), "verdict", "key")))
     found = hits.groupBy("row", "page_id", "host", "path").agg(best.alias("best"))
     return found.select("page_id", "host", "path", F.col("best.key").alias("rule"), F.coalesce("best.verdict", F.lit(unlisted)).alias("verdict"))
