@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatline.llm.tables import written
-
-#: A node's links are dealt to this many tasks at most, so that one with a large share of all links has no task of its own.
-NODE_PARTS = 64
+from beatline.llm.tables import with_group_value, written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -22,11 +19,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")
         both = links.where("a != b").select(ends).select("x.*")
-        both = both.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(NODE_PARTS))).repartition("a", "part")
-        parts = both.groupBy("a", "part").agg(F.min("b").alias("least"))
-        nodes = parts.groupBy("a").agg(F.min("least").alias("least"), F.collect_list("part").alias("parts"))
-        least = nodes.select("a", F.least("a", "least").alias("least"), F.explode("parts").alias("part"))
-        hung = both.join(least, ["a", "part"]).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        hung = with_group_value(both, "a", "b", F.min("b"), F.min, "least").select(F.explode(F.array("a", "b")).alias("a"), F.least("a", "least").alias("b"))
         links = written(hung.where("a != b").distinct(), "component-links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from beatline.llm.arrays import mix, text_groups, texts_of
 from beatline.llm.components import components
 from beatline.llm.shingles import REGISTERS, estimate, shingle_sets, sketches
-from beatline.llm.tables import written
+from beatline.llm.tables import with_group_value, written
 
 BAND_REGISTERS = 8
 CHUNK_ROWS = 256
@@ -143,8 +143,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, per_cent: int = 80) ->
 
     clusters = components(written(chained, "near-candidates"))
     clusters = clusters.union(clusters.select(F.col("component").alias("node"), "component").distinct())
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("parts"))
-    placed = clusters.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "parts")
+    sized = with_group_value(clusters, "component", "node", F.count("*"), F.sum, "n")
+    placed = sized.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), F.ceil(F.col("n") / CHUNK_ROWS).alias("parts"))
     # Always by a shuffle: which documents are candidates is a table that grows with the corpus.
     texts = documents.select("doc_id", "text").join(placed.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
     members = written(texts.withColumn("known", F.col("doc_id")), "near-members")

@@ -6,11 +6,16 @@ not done again when an executor is lost or a later step reads it twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.session import work_dir
 
+#: The rows of one group are dealt to this many tasks at most.
+GROUP_PARTS = 64
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """The rows of ``df``, written once to a new shared folder and read from there."""
@@ -33,5 +38,17 @@ def with_global_start(table: DataFrame, part_end: Column, start: str) -> DataFra
     return table.join(F.broadcast(bases), "part").withColumn(start, F.col("base") + F.col("part_start")).drop("base")
 
 
+def with_group_value(rows: DataFrame, key: str, other: str, partial: Column, total: Callable[[str], Column], name: str) -> DataFrame:
+    """Add ``name``, one value for all rows that share ``key``: ``partial`` over parts of them, then ``total`` over the parts.
+
+    Rows are dealt by the key and a hash of the column ``other``, so a group with a large share
+    of all rows is spread over many tasks. Rows with a null key are left out.
+    """
+    dealt = rows.withColumn("group_part", F.pmod(F.xxhash64(other), F.lit(GROUP_PARTS))).repartition(key, "group_part")
+    parts = dealt.groupBy(key, "group_part").agg(partial.alias(name))
+    groups = parts.groupBy(key).agg(total(name).alias(name), F.collect_list("group_part").alias("parts"))
+    return dealt.join(groups.select(key, name, F.explode("parts").alias("group_part")), [key, "group_part"]).drop("group_part")
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
