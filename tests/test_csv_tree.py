@@ -104,6 +104,11 @@ def test_fields_are_bound_by_each_files_header(spark):
     ]
 
 
+def test_an_extract_takes_a_header_without_a_line_end(spark, tmp_path):
+    root = _save(tmp_path / "tree", TREE | {"2020-03/2020-03-metropolitan-street.csv": STREET.strip()})
+    assert row_bag(jobs.extract_csv_tree(spark, "", root).collect()) == row_bag(EXPECTED)
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_records_are_those_that_a_plain_reader_gives(spark, data_root, tables):
     expected = []
