@@ -104,6 +104,11 @@ def test_fields_are_bound_by_each_files_header(spark):
     ]
 
 
+def test_a_header_without_a_line_end_is_a_file_without_records(spark):
+    files = [("t/2021-04-x-street.csv", STREET.strip()), ("t/2021-04-x-outcomes.csv", '\r\n"Crime ID"'), ("t/2021-05-x-street.csv", STREET + "m1,x,1,2,Drugs,")]
+    assert [r["crime_id"] for r in scan_csv_tree(spark.createDataFrame(files, "path string, content string")).collect()] == ["m1"]
+
+
 def test_an_extract_takes_a_header_without_a_line_end(spark, tmp_path):
     root = _save(tmp_path / "tree", TREE | {"2020-03/2020-03-metropolitan-street.csv": STREET.strip()})
     assert row_bag(jobs.extract_csv_tree(spark, "", root).collect()) == row_bag(EXPECTED)
