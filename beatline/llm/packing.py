@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.llm.arrays import offsets_of
-from beatline.llm.tables import with_global_start, written
+from beatline.llm.tables import LARGE_ROWS, with_global_start, written
 from beatline.llm.token_files import token_blocks
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -43,7 +43,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = 2048, end_id: int =
     Columns: doc_id, start (the document's ids before the piece), length, doc_tokens,
     sequence_id, offset (the piece's place in its sequence), ids (unsigned 32-bit, lowest byte first).
     """
-    blocks = written(token_blocks(documents, tokenizer, end_id), "packing-blocks")
+    blocks = written(token_blocks(documents, tokenizer, end_id), "packing-blocks", **LARGE_ROWS)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

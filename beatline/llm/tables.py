@@ -15,13 +15,16 @@ from beatline.session import work_dir
 
 #: The rows of one group are dealt to this many tasks at most.
 GROUP_PARTS = 64
+#: For writing Parquet rows of some MB each. A reader holds a row group's rows at once, by default
+#: as many as fit 128 MB once compressed.
+LARGE_ROWS = {"parquet.block.row.count.limit": 8}
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df``, written once to a new shared folder and read from there."""
+def written(df: DataFrame, name: str, **options: int) -> DataFrame:
+    """The rows of ``df``, written once to a new shared folder, with these options, and read from there."""
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

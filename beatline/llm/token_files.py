@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from beatline.llm.arrays import ENCODING_CHARS, offsets_of, text_groups, texts_of
 from beatline.llm.range_coding import FrequencyTable, Segment, decode, encode
-from beatline.llm.tables import with_global_start, written
+from beatline.llm.tables import LARGE_ROWS, with_global_start, written
 from beatline.llm.tokenizer_file import byte_level_tokenizer
 
 SEGMENTS = "array<struct<n_ids:bigint,states:binary,words:binary,crc32:bigint>>"
@@ -90,7 +90,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """Encode all documents (doc_id, text) in ascending order of doc_id, null first, and write them to a new folder."""
     spark = documents.sparkSession
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    blocks = written(token_blocks(ordered, tokenizer, end_id, cached_words=700_000), "token-blocks")
+    blocks = written(token_blocks(ordered, tokenizer, end_id, cached_words=700_000), "token-blocks", **LARGE_ROWS)
     count_ids(blocks).coalesce(1).write.parquet(f"{path}/frequencies")
     table = spark.sparkContext.broadcast(_frequency_table(spark.read.parquet(f"{path}/frequencies")))
 
@@ -102,7 +102,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
     placed = with_global_start(blocks, F.col("part_start") + F.col("n_tokens"), "start")
     out = placed.select("part", "block", "start", "doc_ids", "doc_tokens", coded("ids").alias("segments"))
-    out.sortWithinPartitions("part", "block").write.partitionBy("part").parquet(f"{path}/blocks")
+    out.sortWithinPartitions("part", "block").write.options(**LARGE_ROWS).partitionBy("part").parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beatline.llm import range_coding
+from beatline.llm import range_coding, token_files
 from beatline.llm.byte_bpe import ByteBpe, decode_ids, default_vocabulary, encode_text, merge_bytes, read_rank_file
 from beatline.llm.packing import pack
 from beatline.llm.pretokens import split_texts
@@ -95,6 +96,17 @@ def test_packed_sequences_are_full_and_hold_each_id_once(docs):
     assert pack(docs.limit(0), tokenizer).count() == 0
 
 
+def test_readers_hold_few_blocks_of_ids_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "ENCODING_CHARS", 1)
+    docs = spark.createDataFrame([(i, "one block each") for i in range(50)], "doc_id long, text string").coalesce(1)
+    tokenizer = read_tokenizer_file(default_vocabulary("byte_bpe_50k.json"))
+    write_token_files(docs, str(tmp_path / "tokens"), tokenizer)
+    for table in (pack(docs, tokenizer), read_token_files(spark, str(tmp_path / "tokens"))):
+        files = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in table.inputFiles() if "frequencies" not in name]
+        assert sum(f.num_rows for f in files) == 50
+        assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 8
+
+
 @pytest.mark.parametrize("n", [1, 63, 64, 4097, 300_001])
 def test_range_coding_round_trips_and_notices_damage(n):
     ids = np.minimum(np.random.default_rng(n).zipf(1.3, n), 60_000).astype(np.uint32)
