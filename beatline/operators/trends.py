@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,18 +15,23 @@ def crime_subtotals(street: DataFrame) -> DataFrame:
     """Street rows and distinct incident ids by district, month and crime type, with all subtotals and the grand total.
 
     A column that a row totals is null there, and its flag (all_districts, all_months, all_types) is
-    true. A null crimeType without the flag stands for the rows without a type. Repeats are
-    counted once per id first, so only distinct ids are spread over the eight groupings.
+    true. A null crimeType without the flag stands for the rows without a type. Each id is first
+    gathered with the groups it occurs in, so ids are never spread over the eight groupings: what is left counts groups.
     """
     keys = {"districtName": "all_districts", "month": "all_months", "crimeType": "all_types"}
     typed = street.select("districtName", "month", null_if_missing("crime_type").alias("crimeType"), null_if_missing("crime_id").alias("crime_id"))
-    per_id = typed.groupBy(*keys, "crime_id").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_id.cube(*keys).agg(
-        *((F.grouping(key) == 1).alias(flag) for key, flag in keys.items()),
-        F.sum("n").alias("number_of_crimes"),
-        F.count_distinct("crime_id").alias("distinct_ids"),
+    rows = typed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).cube(*keys).agg(
+        *((F.grouping(key) == 1).alias(flag) for key, flag in keys.items()), F.sum("n").alias("number_of_crimes"), F.lit(0).cast("long").alias("distinct_ids")
     )
-    return totals.select(*keys, *keys.values(), "number_of_crimes", "distinct_ids")
+    groups = []
+    for totalled in itertools.product((False, True), repeat=len(keys)):
+        values = [F.when(F.lit(not total), F.col(key)).alias(key) for key, total in zip(keys, totalled)]
+        flags = [F.lit(total).alias(flag) for flag, total in zip(keys.values(), totalled)]
+        groups.append(F.collect_set(F.struct(*values, *flags)))
+    per_id = typed.where("crime_id is not null").groupBy("crime_id").agg(F.flatten(F.array(*groups)).alias("groups"))
+    ids = per_id.select(F.inline("groups")).groupBy(*keys, *keys.values()).agg(F.lit(0).cast("long").alias("number_of_crimes"), F.count(F.lit(1)).alias("distinct_ids"))
+    counts = (F.sum(name).alias(name) for name in ("number_of_crimes", "distinct_ids"))
+    return rows.unionByName(ids).groupBy(*keys, *keys.values()).agg(*counts)
 
 
 def _median(values: Column) -> Column:

@@ -76,3 +76,10 @@ def test_a_peak_is_found_and_a_missing_month_counts_as_zero(spark):
     assert [month for (district, month), r in found.items() if r.unusual and district == "x"] == ["2021-06", "2022-01"]
     assert (found["x", "2021-06"].incidents, found["x", "2022-01"].expected, found["x", "2022-01"].spread) == (0, 10.5, 1.0)
     assert found["x", "2021-03"].unusual is None and found["y", "2021-12"].unusual is False
+
+
+def test_subtotals_never_copy_ids_for_each_grouping(spark):
+    street = spark.createDataFrame([("a", "2020-01", "Drugs", "1")], "districtName string, month string, crime_type string, crime_id string")
+    plan = T.crime_subtotals(street)._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand [" in line]
+    assert copied and not any("crime_id" in line for line in copied)
