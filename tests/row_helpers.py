@@ -51,3 +51,18 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None
         f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}"
     )
+
+
+def shuffles_by_key(df) -> int:
+    """How often the plan of ``df`` shuffles rows by key when no table is small enough to be broadcast unasked."""
+    conf = df.sparkSession.conf
+    # Pruning partitions at runtime would show the plan of the smaller side twice.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.dynamicPartitionPruning.enabled": "false"}
+    before = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from row_helpers import row_bag
+from row_helpers import row_bag, shuffles_by_key
 from golden_tree import APR, EXPECTED, MAY
 
 from beatline.operators import analytics as A
 from beatline.operators import diagnostics as D
 from beatline.operators import feeds as FD
+from beatline.operators.reconcile import reconcile
 from beatline.plans.extract import build_structured
 from beatline.plans.incremental import IncrementalExtract
 from beatline.session import work_dir
@@ -105,3 +106,28 @@ def test_a_refresh_that_stopped_part_way_is_made_good(spark, tree):
     assert extract.finished_runs() == [0] and row_bag(extract.dataset().collect()) == before
     extract.refresh(tree)
     assert extract.finished_runs() == [0, 2] and row_bag(extract.dataset().collect()) == row_bag(EXPECTED)
+
+
+def test_feeds_are_matched_and_made_distinct_with_one_shuffle(spark):
+    columns = "sourceDir string, crimeID string, districtName string, latitude double, longitude double, lastOutcome string, paired boolean"
+    street = spark.createDataFrame([
+        ("a", "1", "x", 0.0, 1.0, "Open", True, "Arson"), ("b", "1", "x", -0.0, 1.0, "Open", True, "Arson"), ("a", "1", "x", None, 1.0, "Open", True, "Drugs"),
+        (None, "2", "x", 1.0, 1.0, "Open", True, "Arson"), ("c", None, "x", 1.0, 1.0, None, False, "Arson"), ("a", None, "x", 1.0, 1.0, None, True, "Arson"),
+    ], columns + ", crimeType string")
+    outcomes = spark.createDataFrame([
+        ("a", "1", "x", -0.0, 1.0, "Fined", True), ("a", "1", "x", 0.0, 1.0, None, True), ("a", "1", "x", None, 1.0, "Charged", True), (None, "2", "x", 1.0, 1.0, "Fined", True)
+    ], columns)
+    dataset = reconcile(street, outcomes)
+    assert row_bag(dataset.collect()) == row_bag([
+        ("1", "x", 0.0, 1.0, "Arson", "Fined"), ("1", "x", 0.0, 1.0, "Arson", "Open"), ("1", "x", None, 1.0, "Drugs", "Charged"),
+        ("2", "x", 1.0, 1.0, "Arson", "Open"), ("2", "x", 1.0, 1.0, None, "Fined"), (None, "x", 1.0, 1.0, "Arson", None),
+    ])
+    assert shuffles_by_key(dataset) == 1
+
+
+def test_saved_rows_are_not_shuffled_to_find_their_folders_latest_version(spark, tree):
+    extract = IncrementalExtract(spark, work_dir(spark, "golden_shuffles"), buckets=4)
+    extract.refresh(FeedTables(tree.files.where("file_id != 6"), tree.street, tree.outcomes))
+    extract.refresh(tree)
+    # One finds the latest version of each folder, and one makes the rows distinct.
+    assert shuffles_by_key(extract.dataset()) == 2
