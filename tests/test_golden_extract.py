@@ -131,3 +131,15 @@ def test_saved_rows_are_not_shuffled_to_find_their_folders_latest_version(spark,
     extract.refresh(tree)
     # One finds the latest version of each folder, and one makes the rows distinct.
     assert shuffles_by_key(extract.dataset()) == 2
+
+
+def test_changed_rows_are_found_with_one_shuffle_of_rows(spark, tree):
+    extract = IncrementalExtract(spark, work_dir(spark, "golden_changes"), buckets=4)
+    extract.refresh(FeedTables(tree.files.where("file_id != 2"), tree.street, tree.outcomes))
+    before = row_bag(extract.dataset().collect())
+    extract.refresh(tree)
+    changes = extract.changed_rows(1)
+    came, went = (row_bag(changes.where(f"change = {n}").drop("change").collect()) for n in (1, -1))
+    assert came and went and before + came - went == row_bag(EXPECTED)
+    # The others list the folders that changed and the latest version of each folder.
+    assert shuffles_by_key(changes) == 3
