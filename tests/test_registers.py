@@ -62,6 +62,14 @@ def test_a_load_reports_what_became_of_each_districts_rows(spark, tmp_path):
     assert (result.inserted, result.skipped) == (0, 2)
 
 
+def test_rows_of_an_id_are_shuffled_once_to_judge_a_batch(spark):
+    batch = _dataset(spark, [("1", "a", 1.0, 2.0, "B", None), ("1", "b", 1.0, 2.0, "A", None)])
+    store = spark.createDataFrame([("2",)], "crime_id string")
+    plan = S.judge_batch(batch, store)._jdf.queryExecution().executedPlan().toString().splitlines()
+    window = next(i for i, line in enumerate(plan) if " Window " in line)
+    assert "Sort" in plan[window + 1] and "Exchange" not in plan[window + 2]
+
+
 def test_coordinate_text_of_large_and_small_values(spark):
     values = [0.0, -0.000123, 52.0, 1e30, -1e-12, float("inf")]
     texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(coordinate_text("v")).collect()]
